@@ -28,6 +28,9 @@ unconverged values.
 
 from __future__ import annotations
 
+import logging
+import time
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -39,6 +42,8 @@ from podium.session import ensure_checkpoint_dir
 
 DEFAULT_CHUNK_ROWS = 50_000
 
+log = logging.getLogger(__name__)
+
 _STATE_SCHEMA = T.StructType(
     [
         T.StructField("team", T.StringType()),
@@ -145,14 +150,17 @@ def elo_sweeps(
         .withColumnRenamed("_init", "init")
     )
     fold = _make_fold(float(k))
-    for _ in range(max_sweeps):
+    for sweep in range(max_sweeps):
+        t0 = time.time()
         cols = ["team", "chunk", "seq", "match_id", "side", "date", "upd", "s_home", "weight",
                 "init", "opp_pre", "start", "pre_prev"]
-        out = state.select(*cols).groupBy("team", "chunk").applyInPandas(fold, _STATE_SCHEMA)
-        cached = out.persist()
-        out = cached.checkpoint(eager=True)
-        cached.unpersist()
+        swept = state.select(*cols).groupBy("team", "chunk").applyInPandas(fold, _STATE_SCHEMA).persist()
+        # A reliable checkpoint per sweep cuts the lineage, so a lost executor
+        # replays one sweep at most; the cache keeps the sweep from running twice.
+        out = swept.checkpoint(eager=True)
+        swept.unpersist()
         worst = out.agg(F.max("change")).first()[0]
+        log.info("elo sweep %d: largest change %s (%.1fs)", sweep, worst, time.time() - t0)
         if worst is not None and worst <= tol:
             return out.select("team", "match_id", "side", "date", "upd", "pre", "post")
         ends = out.groupBy("team", "chunk").agg(F.max_by("post", "seq").alias("_end"))

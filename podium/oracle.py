@@ -9,6 +9,7 @@ used by the test-suite to check the Spark plans.
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -29,6 +30,14 @@ SQL_FILES: dict[str, tuple[str, str]] = {
     "cycling_same_year_features": ("podium.plans.cycling", "same_year_features.sql"),
     "cycling_feature_scaler": ("podium.plans.cycling", "feature_scaler.sql"),
     "cycling_ingest": ("podium.plans.cycling", "ingest.sql"),
+    "football_split_summary": ("podium.plans.football", "split_summary.sql"),
+    "football_outcome_counts": ("podium.plans.football", "outcome_counts.sql"),
+    "football_tournament_codes": ("podium.plans.football", "tournament_codes.sql"),
+    "football_margin_table": ("podium.plans.football", "margin_table.sql"),
+    "football_first_seen_codes": ("podium.plans.football", "first_seen_codes.sql"),
+    "football_margin_requests": ("podium.plans.football", "margin_requests.sql"),
+    "football_ingest": ("podium.plans.football", "ingest.sql"),
+    "football_recent_form": ("podium.plans.football", "recent_form.sql"),
 }
 
 
@@ -63,7 +72,9 @@ def _norm(v):
         except (ValueError, AttributeError):
             pass
     if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime) and v.time() == dt.time(0):
+        return v.date()
     return v
 
 
