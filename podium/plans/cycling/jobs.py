@@ -170,19 +170,20 @@ def cycling_feature_scaler(spark: SparkSession, root: str) -> DataFrame:
     return robust_scaler_params(feats, SAME_YEAR_FEATURES)
 
 
-# Rules that make a rider row invalid, with the reason recorded in quarantine.
-RIDER_RULES = [
-    ("rank_below_1", F.col("Rank") < 1),
-    ("distance_not_positive", F.col("distance_km") <= 0),
-    ("negative_total_seconds", F.col("TotalSeconds") < 0),
-    ("negative_gap_seconds", F.col("GapSeconds") < 0),
-]
+def rider_rules() -> list[tuple[str, F.Column]]:
+    """Rules that make a rider row invalid, with the reason recorded in quarantine."""
+    return [
+        ("rank_below_1", F.col("Rank") < 1),
+        ("distance_not_positive", F.col("distance_km") <= 0),
+        ("negative_total_seconds", F.col("TotalSeconds") < 0),
+        ("negative_gap_seconds", F.col("GapSeconds") < 0),
+    ]
 
 
 def validate_riders(riders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split rider rows into (valid, quarantine with a ``reason``)."""
     reasons = F.concat_ws(
-        ",", *[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in RIDER_RULES]
+        ",", *[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rider_rules()]
     )
     tagged = riders.withColumn("reason", reasons)
     valid = tagged.filter(F.col("reason") == "").drop("reason")
