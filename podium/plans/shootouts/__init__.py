@@ -100,3 +100,45 @@ def shootout_random_split(spark: SparkSession, root: str, seed: int = SPLIT_SEED
     """Reproducible 80/20 train/test assignment per shootout_id."""
     ids = tables.shootouts(spark, root).select("shootout_id").distinct()
     return hash_split(ids, "shootout_id", 0.2, seed).select("shootout_id", "split")
+
+
+SHOOTOUT_MODEL = "shootout_forest"
+
+
+def shootout_forest():
+    """300 bootstrapped trees of depth 4 with square-root feature sampling, seed 42."""
+    from pyspark.ml.classification import RandomForestClassifier
+
+    return RandomForestClassifier(featuresCol="features", labelCol="label_d", numTrees=300, maxDepth=4,
+                                  featureSubsetStrategy="sqrt", bootstrap=True, seed=42)
+
+
+def shootout_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the forest on labelled training shootouts; accuracy and confusion counts on the held-out fifth."""
+    from podium.ml import assemble, importance_table, load_table, save_model
+    from podium.ml.fit import fit_partitions
+    from podium.operators.metrics import binary_counts
+
+    feats = shootout_features_job(spark, root).filter(F.col("label").isNotNull())
+    split = shootout_random_split(spark, root)
+    rows = assemble(
+        feats.join(split, "shootout_id").select(
+            "shootout_id", "split", *[F.col(f).cast("double").alias(f) for f in FEATURES],
+            F.col("label").cast("int").alias("label"), F.col("label").cast("double").alias("label_d"),
+        ),
+        FEATURES,
+    )
+    train = fit_partitions(rows.filter(F.col("split") == "train").select("features", "label_d"))
+    model = shootout_forest().fit(train)
+    train.unpersist()
+    test = model.transform(rows.filter(F.col("split") == "test")).withColumn(
+        "predicted", F.col("prediction").cast("int"))
+    c = binary_counts(test, "label", "predicted").first()
+    metrics = spark.createDataFrame(
+        [("accuracy", None if c["accuracy"] is None else float(c["accuracy"]))]
+        + [(k, float(c[k])) for k in ("tn", "fp", "fn", "tp")],
+        "metric string, value double",
+    )
+    imp = importance_table(spark, FEATURES, model.featureImportances.toArray().tolist())
+    save_model(spark, root, SHOOTOUT_MODEL, model, FEATURES, {"metrics": metrics, "importance": imp})
+    return load_table(spark, root, SHOOTOUT_MODEL, "metrics")
