@@ -15,8 +15,9 @@ that fixed point with sweeps that are all parallel Spark work:
    opponents' pre-match ratings of the last sweep.
 3. Ratings are exchanged by ``match_id`` (each row learns its opponent's new
    pre-match rating) and chunk end ratings move to the next chunk.
-4. The state is checkpointed, which cuts the lineage and survives lost
-   executors, and the largest change of any pre-match rating is measured.
+4. The largest change of any pre-match rating is measured; every few sweeps
+   the state is checkpointed to the shared checkpoint folder, which cuts the
+   lineage and bounds what a lost executor makes Spark recompute.
 
 Sweeps stop when no rating moves by more than ``tol``; the result then equals
 the sequential replay up to that tolerance.  Exactness also follows after as
@@ -119,6 +120,7 @@ def elo_sweeps(
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     tol: float = 1e-9,
     max_sweeps: int = 200,
+    checkpoint_every: int = 4,
 ) -> DataFrame:
     """Pre- and post-match rating of every (match, side).
 
@@ -150,29 +152,40 @@ def elo_sweeps(
         .withColumnRenamed("_init", "init")
     )
     fold = _make_fold(float(k))
+    # The prepared state is written once, so sweeps never replay the preparation.
+    state = state.checkpoint(eager=True)
+    multi_chunk = (state.agg(F.max("chunk")).first()[0] or 0) > 0
+    cols = ["team", "chunk", "seq", "match_id", "side", "date", "upd", "s_home", "weight",
+            "init", "opp_pre", "start", "pre_prev"]
+    held: list[DataFrame] = []
     for sweep in range(max_sweeps):
         t0 = time.time()
-        cols = ["team", "chunk", "seq", "match_id", "side", "date", "upd", "s_home", "weight",
-                "init", "opp_pre", "start", "pre_prev"]
-        swept = state.select(*cols).groupBy("team", "chunk").applyInPandas(fold, _STATE_SCHEMA).persist()
-        # A reliable checkpoint per sweep cuts the lineage, so a lost executor
-        # replays one sweep at most; the cache keeps the sweep from running twice.
-        out = swept.checkpoint(eager=True)
-        swept.unpersist()
+        out = state.select(*cols).groupBy("team", "chunk").applyInPandas(fold, _STATE_SCHEMA)
+        if sweep % checkpoint_every == checkpoint_every - 1:
+            # A reliable checkpoint every few sweeps cuts the lineage, so a
+            # lost executor replays at most that many sweeps.
+            out = out.checkpoint(eager=True)
+            for df in held:
+                df.unpersist()
+            held = []
+        else:
+            out = out.persist()
+            held.append(out)
         worst = out.agg(F.max("change")).first()[0]
         log.info("elo sweep %d: largest change %s (%.1fs)", sweep, worst, time.time() - t0)
         if worst is not None and worst <= tol:
-            return out.select("team", "match_id", "side", "date", "upd", "pre", "post")
-        ends = out.groupBy("team", "chunk").agg(F.max_by("post", "seq").alias("_end"))
-        starts = ends.select("team", (F.col("chunk") + 1).alias("chunk"), F.col("_end").alias("start"))
+            result = out.select("team", "match_id", "side", "date", "upd", "pre", "post")
+            return result
         opp = out.select("match_id", (1 - F.col("side")).alias("side"), F.col("pre").alias("opp_pre"))
-        state = (
-            out.select("team", "chunk", "seq", "match_id", "side", "date", "upd", "s_home", "weight",
-                       "init", F.col("pre").alias("pre_prev"))
-            .join(opp, ["match_id", "side"])
-            .join(starts, ["team", "chunk"], "left")
-            .withColumn("start", F.coalesce(F.col("start"), F.col("init")))
-        )
+        state = out.select("team", "chunk", "seq", "match_id", "side", "date", "upd", "s_home", "weight",
+                           "init", F.col("pre").alias("pre_prev")).join(opp, ["match_id", "side"])
+        if multi_chunk:
+            ends = out.groupBy("team", "chunk").agg(F.max_by("post", "seq").alias("_end"))
+            starts = ends.select("team", (F.col("chunk") + 1).alias("chunk"), F.col("_end").alias("start"))
+            state = state.join(starts, ["team", "chunk"], "left").withColumn(
+                "start", F.coalesce(F.col("start"), F.col("init")))
+        else:
+            state = state.withColumn("start", F.col("init"))
     raise RuntimeError(f"Elo ratings did not converge within {max_sweeps} sweeps")
 
 
