@@ -108,8 +108,9 @@ def edition_metrics(scored: DataFrame, actual: str, predicted: str) -> DataFrame
         F.sum(err * err).alias("_ss_res"),
         (F.count(F.lit(1)) * F.var_pop(F.col(actual))).alias("_ss_tot"),
     )
-    mean_rho = per.agg(F.avg("spearman").alias("spearman"))
-    overall = overall.crossJoin(mean_rho).select(
+    per = per.persist()
+    mean_rho = per.agg(F.avg("spearman")).first()[0]
+    overall = overall.withColumn("spearman", F.lit(mean_rho).cast("double")).select(
         F.lit(None).cast("string").alias("race"),
         F.lit(None).cast("int").alias("Year"),
         "rows",

@@ -142,10 +142,10 @@ def football_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
     counts = played.groupBy(outcome_name(outcome_label("home_score", "away_score")).alias("outcome")).agg(
         F.count(F.lit(1)).cast("long").alias("matches")
     )
-    total = played.agg(F.count(F.lit(1)).alias("_all"))
+    counts = counts.persist()
+    total = counts.agg(F.sum("matches")).first()[0] or 0
     return (
-        counts.crossJoin(total)
-        .select("outcome", "matches", (F.col("matches") / F.col("_all")).alias("share"))
+        counts.select("outcome", "matches", (F.col("matches") / F.lit(total)).alias("share"))
         .orderBy(F.col("matches").desc(), F.col("outcome").asc())
     )
 

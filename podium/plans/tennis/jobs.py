@@ -95,9 +95,9 @@ def tennis_rank_ratio_auc(spark: SparkSession, root: str) -> DataFrame:
     pairs = _pairs(spark, root).select("label", "rank_ratio")
     scored = pairs.withColumn("predicted", F.when(F.col("rank_ratio") > 0.5, 1).otherwise(0))
     counts = binary_counts(scored, "label", "predicted")
-    auc = roc_auc(pairs, "label", "rank_ratio")
-    return counts.crossJoin(auc).select(
-        F.col("rows").cast("long"), "auc", F.col("tn").cast("long"), F.col("fp").cast("long"),
+    auc = roc_auc(pairs, "label", "rank_ratio").first()["auc"]
+    return counts.select(
+        F.col("rows").cast("long"), F.lit(auc).cast("double").alias("auc"), F.col("tn").cast("long"), F.col("fp").cast("long"),
         F.col("fn").cast("long"), F.col("tp").cast("long"), "accuracy", "precision", "recall", "f1",
     )
 
