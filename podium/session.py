@@ -4,8 +4,9 @@ Jobs that write tables (ingest outputs, model bundles, streaming state) put
 them below one work folder.  On a cluster that folder must be shared storage,
 so it is derived from ``spark.checkpoint.dir``, the setting that already names
 such a place.  ``podium.work.dir`` overrides it.  Only a local-mode session
-without either setting gets a fresh folder of its own under the system
-temporary directory.
+without either setting falls back to one fixed folder under the system
+temporary directory, so that local sessions started one after another share
+their saved models and derived tables.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import SparkSession
 
 WORK_DIR_CONF = "podium.work.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+LOCAL_FOLDER = "podium-local"
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -45,7 +47,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
                 f"{CHECKPOINT_CONF} is not set; point it at shared storage "
                 "so that iterative jobs can cut their lineage"
             )
-        base = tempfile.mkdtemp(prefix="podium-checkpoint-")
+        base = os.path.join(tempfile.gettempdir(), LOCAL_FOLDER, "checkpoints")
         spark.conf.set(CHECKPOINT_CONF, base)
     sc.setCheckpointDir(base)
     return sc.getCheckpointDir() or base
