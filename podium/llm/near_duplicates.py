@@ -150,13 +150,14 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
     reach) and kept (whether the row is that one).  Words are lower-cased and
     split at white space; a document with fewer words than a shingle has its
     whole word sequence as the only one.  A null or blank text has no shingles
-    and is linked with nothing.  An empty table gives no rows.
+    and is linked with nothing, like a row without doc_id; rows with one doc_id
+    and text are kept together.  An empty table gives no rows.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     signed = stored(
         documents.mapInArrow(_sign(shingle), "doc_id long, n_shingles long, digest binary, signature binary")
     )
-    filled = signed.where("n_shingles > 0")
+    filled = signed.where("n_shingles > 0 and doc_id is not null")
     copies = stored(filled.groupBy("digest").agg(F.min("doc_id").alias("doc"), F.min("n_shingles").alias("size"), F.min("signature").alias("signature")))
     keys = copies.select("doc", "signature").mapInArrow(_chunk_keys, "key long, doc long")
     meeting = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
@@ -211,8 +212,8 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
         "digest", F.coalesce("component_id", "doc").alias("component_id")
     )
     found = filled.join(roots, "digest").select("doc_id", "n_shingles", "component_id")
-    blank = signed.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return found.unionByName(blank).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    blank = signed.where("n_shingles = 0 or doc_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    return found.unionByName(blank).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

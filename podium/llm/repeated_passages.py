@@ -169,20 +169,21 @@ def without_repeats(documents: DataFrame, size: int = 20) -> DataFrame:
     in the same one; windows are judged on the input, not on what is left.
     Returns one row for each row with doc_id, n_words, n_removed and text, the
     words left, joined by one space.  A null text has no words; a document
-    shorter than a window keeps all of its words.
+    shorter than a window keeps all of its words, and so does one without doc_id.
     """
     spark = documents.sparkSession
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    counts = documents.mapInArrow(_frequent(size), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    named = documents.where("doc_id is not null")
+    counts = named.mapInArrow(_frequent(size), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     rows = counts.where(F.col("key").isNull()).collect()
     total = rows[0].n if rows else 0
     frequent = [row.key for row in counts.where(F.col("key").isNotNull() & (F.col("n") * FREQUENT >= total) & (F.col("n") > 9)).collect()]
     frequent = spark.sparkContext.broadcast(np.array(frequent, np.int64))
 
     columns = "key long, doc long, start int, words binary"
-    strings = documents.mapInArrow(_packed(size, frequent, False), columns)
+    strings = named.mapInArrow(_packed(size, frequent, False), columns)
     rare = strings.repartition("key").sortWithinPartitions("key", "doc", "start").mapInArrow(_later(size), "doc long, start int")
-    single = documents.mapInArrow(_packed(size, frequent, True), columns).mapInArrow(_single(size), "high long, low long, doc long, start int")
+    single = named.mapInArrow(_packed(size, frequent, True), columns).mapInArrow(_single(size), "high long, low long, doc long, start int")
     first = single.groupBy("high", "low").agg(F.min(F.struct("doc", "start")).alias("first"))
     common = single.join(first, ["high", "low"]).where(F.struct("doc", "start") > F.col("first")).select("doc", "start")
     repeated = rare.unionByName(common).groupBy("doc").agg(F.collect_list("start").alias("starts"))
