@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from podium.llm.storage import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 BUCKETS = 64
 #: Expected copies are whole multiples of 1/ONE, which keeps the sums exact.
@@ -67,6 +69,7 @@ def mixture(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), limit:
     cells = sized.groupBy(cell).agg(
         F.first("source").alias("source"), F.count("*").alias("n"), F.sum("size").alias("words")
     )
+    cells = stored(cells)
     earlier = Window.partitionBy("name").orderBy("level", "bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = cells.select(*cell, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
     sources = cells.groupBy("name").agg(F.first("source").alias("source"), F.sum("words").alias("source_size"))
