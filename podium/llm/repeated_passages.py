@@ -1,11 +1,12 @@
 """Remove passages that an earlier document, or the same one, already has.
 
 A window of consecutive words is repeated if its word sequence starts earlier
-elsewhere.  Each window has a minimiser, the pair of words in it with the least
-hash.  Consecutive windows with the same minimiser travel together as one packed
-string to the bucket of that minimiser, so the text is sent about three times and
-not once for every window.  In a bucket, strings are read in document order, and
-the first one to hold a window keeps it.
+elsewhere.  Each window has a minimiser, the five words in it with the least hash.
+Consecutive windows with the same minimiser travel together as one packed string
+to the bucket of that minimiser.  In a bucket, strings are read in document order,
+and the first one to hold a window keeps it.  A minimiser that only one string has
+can't belong to a repeated window, so minimisers are matched first, without the
+text, and only strings that meet another one are packed and sent.
 
 A minimiser with a notable share of all strings, such as one in a line that many
 pages have, would make a bucket that only one task can read.  The windows of
@@ -21,9 +22,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from podium.llm import words
+from podium.llm.storage import stored
 
+MINIMISER = 5
 #: A minimiser counts as frequent if it has at least 1 in FREQUENT strings, so there are at most as many of them.
 FREQUENT = 20_000
 
@@ -31,18 +35,18 @@ FREQUENT = 20_000
 def _runs(text: words.Texts, size: int):
     """Runs of windows with one minimiser: its hash, document, first window and number of windows."""
     found = words.split(text.data, text.offsets, words.WHITE_SPACE)
-    pairs = words.runs(found.hash, 2)
+    candidates = words.runs(found.hash, MINIMISER)
     if len(found.hash) < size:
         none = np.zeros(0, np.int64)
         return none, none, none, none, found
-    least = np.lib.stride_tricks.sliding_window_view(pairs, size - 1).argmin(axis=1) + np.arange(len(found.hash) - size + 1)
+    least = np.lib.stride_tricks.sliding_window_view(candidates, size - MINIMISER + 1).argmin(axis=1) + np.arange(len(found.hash) - size + 1)
     document = np.searchsorted(found.first, np.arange(len(least)), "right") - 1
     fits = np.arange(len(least)) + size <= found.first[document + 1]
     new = np.ones(len(least), bool)
     new[1:] = (least[1:] != least[:-1]) | (document[1:] != document[:-1])
     start = np.flatnonzero(new & fits)
     ends = np.flatnonzero(np.append(new[1:] | ~fits[1:], True) & fits) + 1
-    return pairs[least[start]].view(np.int64), document[start], start, ends - start, found
+    return candidates[least[start]].view(np.int64), document[start], start, ends - start, found
 
 
 def _frequent(size: int):
@@ -60,24 +64,54 @@ def _frequent(size: int):
     return frequent
 
 
-def _packed(size: int, frequent, wanted: bool):
-    """Packed strings of the minimisers that are frequent, or of those that are not."""
+def _index(size: int, frequent):
+    """Minimiser and place of all strings whose minimiser isn't frequent."""
 
-    def packed(batches):
+    def index(batches):
         for text in words.texts(batches):
             keys, documents, starts, counts, found = _runs(text, size)
-            keep = np.isin(keys, frequent.value) == wanted
-            keys, documents, starts, counts = (x[keep] for x in (keys, documents, starts, counts))
-            strings, document, parts = [], -1, []
-            firsts = starts - found.first[documents]
-            for i, start, count in zip(documents.tolist(), firsts.tolist(), counts.tolist(), strict=True):
-                if i != document:
-                    document, parts = i, text.data[text.offsets[i] : text.offsets[i + 1]].tobytes().split()
-                strings.append(b" ".join(parts[start : start + count + size - 1]))
-            ids = text.rows.column(0).to_numpy()[documents]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys), pa.array(ids), pa.array(firsts, pa.int32()), pa.array(strings, pa.binary())], ["key", "doc", "start", "words"]
-            )
+            rare = ~np.isin(keys, frequent.value)
+            documents = documents[rare]
+            columns = [keys[rare], text.rows.column(0).to_numpy()[documents], starts[rare] - found.first[documents], counts[rare]]
+            types = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types, strict=True)], ["key", "doc", "start", "n"])
+
+    return index
+
+
+def _met(batches):
+    """Of rows in order of key, those whose key another row has."""
+    last, met = None, False
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        # the last row of a batch waits for the first one of the next
+        rows = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
+        keys = rows["key"].to_numpy()
+        same = keys[1:] == keys[:-1]
+        keep = np.append(same, False) | np.insert(same, 0, met)
+        last, met = rows.slice(len(keys) - 1).to_batches()[0], bool(keep[-1])
+        keep[-1] = False
+        yield from rows.filter(pa.array(keep)).to_batches()
+    if met:
+        yield last
+
+
+def _packed(size: int):
+    """The strings at the places listed with each text."""
+
+    def packed(batches):
+        for batch in batches:
+            keys, documents, starts, strings = [], [], [], []
+            for document, text, places in zip(*(batch.column(i) for i in range(3)), strict=True):
+                parts = text.as_py().encode().split()
+                for place in places.as_py():
+                    keys.append(place["key"])
+                    documents.append(document.as_py())
+                    starts.append(place["start"])
+                    strings.append(b" ".join(parts[place["start"] : place["start"] + place["n"] + size - 1]))
+            columns = [pa.array(keys, pa.int64()), pa.array(documents, pa.int64()), pa.array(starts, pa.int32()), pa.array(strings, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "doc", "start", "words"])
 
     return packed
 
@@ -119,20 +153,26 @@ def _later(size: int):
     return later
 
 
-def _single(size: int):
-    """Every window of the packed strings by itself, as a 128-bit digest."""
+def _single(size: int, frequent):
+    """Every window with a frequent minimiser by itself, as a 128-bit digest."""
 
     def single(batches):
-        for batch in batches:
-            digests, documents, places = [], [], []
-            for document, start, packed in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3)), strict=True):
-                found = [hashlib.blake2b(x, digest_size=16).digest() for x in _windows(packed, size)]
-                digests += found
-                documents += [document] * len(found)
-                places += range(start, start + len(found))
+        for text in words.texts(batches):
+            keys, documents, starts, counts, found = _runs(text, size)
+            ids, digests, owners, places = text.rows.column(0).to_pylist(), [], [], []
+            known, parts = -1, []
+            for i in np.flatnonzero(np.isin(keys, frequent.value)).tolist():
+                document, count = int(documents[i]), int(counts[i])
+                if document != known:
+                    known, parts = document, text.data[text.offsets[document] : text.offsets[document + 1]].tobytes().split()
+                first = int(starts[i] - found.first[document])
+                for start in range(first, first + count):
+                    digests.append(hashlib.blake2b(b" ".join(parts[start : start + size]), digest_size=16).digest())
+                    places.append(start)
+                owners += [ids[document]] * count
             halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(halves[:, 0]), pa.array(halves[:, 1]), pa.array(documents, pa.int64()), pa.array(places, pa.int32())], ["high", "low", "doc", "start"]
+                [pa.array(halves[:, 0]), pa.array(halves[:, 1]), pa.array(owners, pa.int64()), pa.array(places, pa.int32())], ["high", "low", "doc", "start"]
             )
 
     return single
@@ -172,7 +212,10 @@ def without_repeats(documents: DataFrame, size: int = 20) -> DataFrame:
     shorter than a window keeps all of its words, and so does one without doc_id.
     """
     spark = documents.sparkSession
-    documents = documents.select(F.col("doc_id").cast("long"), "text")
+    documents = documents.select("doc_id", "text")
+    if documents.schema["doc_id"].dataType != LongType():
+        # a cast that changes nothing would keep Spark from sending the texts once for both joins
+        documents = documents.withColumn("doc_id", F.col("doc_id").cast("long"))
     named = documents.where("doc_id is not null")
     counts = named.mapInArrow(_frequent(size), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     rows = counts.where(F.col("key").isNull()).collect()
@@ -180,15 +223,21 @@ def without_repeats(documents: DataFrame, size: int = 20) -> DataFrame:
     frequent = [row.key for row in counts.where(F.col("key").isNotNull() & (F.col("n") * FREQUENT >= total) & (F.col("n") > 9)).collect()]
     frequent = spark.sparkContext.broadcast(np.array(frequent, np.int64))
 
-    columns = "key long, doc long, start int, words binary"
-    strings = named.mapInArrow(_packed(size, frequent, False), columns)
+    index = named.mapInArrow(_index(size, frequent), "key long, doc long, start int, n int")
+    met = index.repartition("key").sortWithinPartitions("key").mapInArrow(_met, index.schema)
+    places = met.groupBy("doc").agg(F.collect_list(F.struct("key", "start", "n")).alias("places"))
+    asked = named.join(places, F.col("doc_id") == F.col("doc")).select("doc_id", "text", "places")
+    strings = asked.mapInArrow(_packed(size), "key long, doc long, start int, words binary")
     rare = strings.repartition("key").sortWithinPartitions("key", "doc", "start").mapInArrow(_later(size), "doc long, start int")
-    single = named.mapInArrow(_packed(size, frequent, True), columns).mapInArrow(_single(size), "high long, low long, doc long, start int")
+
+    single = named.mapInArrow(_single(size, frequent), "high long, low long, doc long, start int")
     first = single.groupBy("high", "low").agg(F.min(F.struct("doc", "start")).alias("first"))
-    common = single.join(first, ["high", "low"]).where(F.struct("doc", "start") > F.col("first")).select("doc", "start")
+    # written by itself, as Spark splits large keys only in a join that nothing else is computed with
+    common = stored(single.join(first, ["high", "low"]).where(F.struct("doc", "start") > F.col("first")).select("doc", "start"))
     repeated = rare.unionByName(common).groupBy("doc").agg(F.collect_list("start").alias("starts"))
-    found = documents.join(repeated, F.col("doc_id") == F.col("doc"), "left").select("doc_id", "text", "starts")
-    return found.mapInArrow(_remove(size), "doc_id long, n_words long, n_removed long, text string")
+    found = named.join(repeated, F.col("doc_id") == F.col("doc"), "left").select("doc_id", "text", "starts")
+    nameless = documents.where("doc_id is null").withColumn("starts", F.lit(None).cast("array<int>"))
+    return found.unionByName(nameless).mapInArrow(_remove(size), "doc_id long, n_words long, n_removed long, text string")
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
