@@ -119,7 +119,9 @@ def filter_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
         scores, good, bad = np.array(sorted(map(tuple, rows)) or [(0, 1, 1)], float).T
         # share of allowed URLs that a threshold at each score loses, and of blocked ones that it lets through
         lost = (np.cumsum(good) - good) / max(1, good.sum()) + bad[::-1].cumsum()[::-1] / max(1, bad.sum())
-        threshold = float(scores[lost.argmin()]) - 0.005
+        best = int(lost.argmin())
+        # halfway to the next lower score, so that URLs a little less typical than the known ones pass
+        threshold = float(scores[max(0, best - 1) : best + 1].mean())
     judged = ruled.mapInArrow(_score(model), "page_id long, url string, host string, path string, rule string, says string, score double")
     verdict = F.coalesce("says", F.when(F.col("score") >= threshold, "allow").otherwise("block"))
     return judged.withColumn("verdict", verdict).drop("says")
