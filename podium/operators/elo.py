@@ -31,6 +31,7 @@ from __future__ import annotations
 
 import logging
 import time
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -119,7 +120,6 @@ def elo_sweeps(
     initial: DataFrame | None = None,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     tol: float = 1e-9,
-    max_sweeps: int = 200,
     checkpoint_every: int = 4,
 ) -> DataFrame:
     """Pre- and post-match rating of every (match, side).
@@ -158,7 +158,7 @@ def elo_sweeps(
     cols = ["team", "chunk", "seq", "match_id", "side", "date", "upd", "s_home", "weight",
             "init", "opp_pre", "start", "pre_prev"]
     held: list[DataFrame] = []
-    for sweep in range(max_sweeps):
+    for sweep in count():
         t0 = time.time()
         out = state.select(*cols).groupBy("team", "chunk").applyInPandas(fold, _STATE_SCHEMA)
         if sweep % checkpoint_every == checkpoint_every - 1:
@@ -186,7 +186,6 @@ def elo_sweeps(
                 "start", F.coalesce(F.col("start"), F.col("init")))
         else:
             state = state.withColumn("start", F.col("init"))
-    raise RuntimeError(f"Elo ratings did not converge within {max_sweeps} sweeps")
 
 
 def match_ratings(sides: DataFrame) -> DataFrame:

@@ -205,19 +205,27 @@ def cycling_same_year_model(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def cycling_season_scoring(spark: SparkSession, root: str, pattern: str | None = None,
-                           year: int | None = None) -> DataFrame:
+def cycling_season_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Score the latest rider-years, training the same-year model first if none is saved."""
+    if not bundle_exists(spark, root, SAME_YEAR_MODEL):
+        cycling_same_year_model(spark, root)
+    return score_season(spark, root)
+
+
+def score_season(spark: SparkSession, root: str, pattern: str | None = None, year: int | None = None) -> DataFrame:
     """Score rider-years with the saved same-year model and scaler; latest year per rider without ``year``."""
     model, features = load_model(spark, root, SAME_YEAR_MODEL, GBTRegressionModel)
     params = load_table(spark, root, SAME_YEAR_MODEL, "scaler")
     rows = _same_year(spark, root)
+    rider = Window.partitionBy("race", "rider_clean")
     if pattern is not None:
-        rows = rows.filter(F.col("Rider").rlike("(?iu)" + pattern))
+        # any spelling of a rider may match; all of their rows stay in question
+        rows = rows.withColumn("_asked", F.max(F.col("Rider").rlike("(?iu)" + pattern)).over(rider)).filter("_asked")
     if year is not None:
         rows = rows.filter(F.col("Year") == year)
     else:
-        latest = Window.partitionBy("race", "rider_clean")
-        rows = rows.withColumn("_last", F.max("Year").over(latest)).filter(F.col("Year") == F.col("_last"))
+        latest = F.row_number().over(rider.orderBy(F.col("Year").desc(), "Rank", "Rider"))
+        rows = rows.withColumn("_latest", latest).filter("_latest = 1")
     scaled = assemble(scale(rows, params, features), [f"{f}_scaled" for f in features])
     scored = model.transform(scaled)
     return scored.select(

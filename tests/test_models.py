@@ -13,9 +13,9 @@ from podium.plans.tennis import models as tennis_models
 
 def test_scoring_fails_without_a_saved_bundle(spark, odd):
     with pytest.raises(FileNotFoundError):
-        tennis_models.tennis_matchup_scoring(spark, odd)
+        tennis_models.score_matchups(spark, odd)
     with pytest.raises(FileNotFoundError):
-        cycling_models.cycling_season_scoring(spark, odd)
+        cycling_models.score_season(spark, odd)
 
 
 def test_rank_model_laws(spark, tiny):

@@ -72,3 +72,12 @@ def test_roc_auc_equals_pairwise_count_with_ties(spark):
     df = spark.createDataFrame(pairs, "s double, y int")
     got = roc_auc(df, "y", "s").first()["auc"]
     assert got == pytest.approx(brute_auc(pairs))
+
+
+def test_a_split_depends_on_the_key_alone(spark):
+    rows = spark.range(8000).selectExpr("id as key", "concat('2020-', id div 100, '-', id % 100) as name")
+    for key in ("key", "name"):
+        every = {r[key]: (r.split, r.fold) for r in hash_folds(hash_split(rows, key, 0.2), key).collect()}
+        half = hash_folds(hash_split(rows.where("key % 3 > 0"), key, 0.2), key).collect()
+        assert all(every[r[key]] == (r.split, r.fold) for r in half)
+        assert sum(side == "test" for side, _ in every.values()) == 1600
