@@ -11,7 +11,7 @@ text, and only strings that meet another one are packed and sent.
 A minimiser with a notable share of all strings, such as one in a line that many
 pages have, would make a bucket that only one task can read.  The windows of
 these few minimisers are dealt out singly: their first places come from an
-aggregate, and a join, whose large keys Spark splits, finds all later ones.
+aggregate, and a join finds all later ones.
 """
 
 from __future__ import annotations
@@ -232,7 +232,6 @@ def without_repeats(documents: DataFrame, size: int = 20) -> DataFrame:
 
     single = named.mapInArrow(_single(size, frequent), "high long, low long, doc long, start int")
     first = single.groupBy("high", "low").agg(F.min(F.struct("doc", "start")).alias("first"))
-    # written by itself, as Spark splits large keys only in a join that nothing else is computed with
     common = stored(single.join(first, ["high", "low"]).where(F.struct("doc", "start") > F.col("first")).select("doc", "start"))
     repeated = rare.unionByName(common).groupBy("doc").agg(F.collect_list("start").alias("starts"))
     found = named.join(repeated, F.col("doc_id") == F.col("doc"), "left").select("doc_id", "text", "starts")
