@@ -1,116 +1,100 @@
-"""Sequential Elo ratings over one large pool, computed as a parallel fixed point.
+"""Elo ratings over one large pool, replayed in blocks of dates.
 
 An Elo update reads both teams' current ratings, so it is neither a window
-function nor a per-team fold.  The ratings are the unique fixed point of
-"each row's pre-match rating is its team's rating after the team's earlier
-rows", because every dependency points back in time.  This module reaches
-that fixed point with sweeps that are all parallel Spark work:
-
-1. Long view: one row per (match, side), numbered along the team's history
-   (:func:`podium.operators.sequence.entity_sequence`, skew-safe) and cut into
-   chunks of at most ``chunk_rows`` rows, so a hot team is spread over many
-   bounded groups.
-2. A sweep folds every chunk sequentially in ``applyInPandas``, starting from
-   the rating its previous chunk ended with in the last sweep and reading the
-   opponents' pre-match ratings of the last sweep.
-3. Ratings are exchanged by ``match_id`` (each row learns its opponent's new
-   pre-match rating) and chunk end ratings move to the next chunk.
-4. The largest change of any pre-match rating is measured; every few sweeps
-   the state is checkpointed to the shared checkpoint folder, which cuts the
-   lineage and bounds what a lost executor makes Spark recompute.
-
-Sweeps stop when no rating moves by more than ``tol``; the result then equals
-the sequential replay up to that tolerance.  Exactness also follows after as
-many sweeps as the longest dependency chain, but errors shrink geometrically
-(an opponent's error enters a rating scaled by ``k * dE/dr``), so far fewer
-sweeps are needed.  Reaching ``max_sweeps`` first raises instead of returning
-unconverged values.
+function nor a fold by team.  The history is cut into blocks of dates, each of
+which starts from the ratings that the block before ended with.  Within a block:
+
+1. Teams are dealt to groups.  A group replays the matches of its teams in order;
+   a match between two groups is replayed in both.
+2. Opponents of another group play with the rating that their own group gave them
+   in the last sweep.  Only these ratings travel between sweeps.
+3. Sweeps stop when no rating moves by more than ``tol``.  All dependencies point
+   back in time, so this fixed point is the sequential replay.
+
+The number of sweeps grows with the matches of a team in a block, so blocks are cut
+where an average team has played ``team_matches``, or earlier where the busiest team
+has played ``task_rows``.  Neither sweeps nor tasks grow with the history then.  A
+block of up to ``task_rows`` matches is one group, which needs a single sweep.
 """
 
 from __future__ import annotations
 
 import logging
-import time
+import math
+import uuid
 from itertools import count
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from podium.operators.sequence import entity_sequence
 from podium.session import ensure_checkpoint_dir
 
-DEFAULT_CHUNK_ROWS = 50_000
+TASK_ROWS = 500_000
+TEAM_MATCHES = 400
 
 log = logging.getLogger(__name__)
 
-_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("team", T.StringType()),
-        T.StructField("chunk", T.LongType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("match_id", T.LongType()),
-        T.StructField("side", T.IntegerType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("upd", T.BooleanType()),
-        T.StructField("s_home", T.DoubleType()),
-        T.StructField("weight", T.DoubleType()),
-        T.StructField("init", T.DoubleType()),
-        T.StructField("pre", T.DoubleType()),
-        T.StructField("post", T.DoubleType()),
-        T.StructField("change", T.DoubleType()),
-    ]
-)
-
-
-def _make_fold(k: float):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seq", kind="stable").reset_index(drop=True)
-        n = len(pdf)
-        upd = pdf["upd"].to_numpy(dtype=bool)
-        s = pdf["s_home"].to_numpy(dtype=float, na_value=np.nan)
-        w = pdf["weight"].to_numpy(dtype=float, na_value=np.nan)
-        opp = pdf["opp_pre"].to_numpy(dtype=float)
-        side = pdf["side"].to_numpy()
-        prev = pdf["pre_prev"].to_numpy(dtype=float, na_value=np.nan)
-        pre = np.empty(n)
-        post = np.empty(n)
-        r = float(pdf["start"].iloc[0])
-        for i in range(n):
-            pre[i] = r
-            if upd[i]:
-                if side[i] == 0:
-                    e = 1.0 / (1.0 + 10.0 ** ((opp[i] - r) / 400.0))
-                    r = r + k * w[i] * (s[i] - e)
-                else:
-                    e = 1.0 / (1.0 + 10.0 ** ((r - opp[i]) / 400.0))
-                    r = r - k * w[i] * (s[i] - e)
-            post[i] = r
-        change = np.abs(pre - prev)
-        change[np.isnan(change)] = np.inf
-        out = pdf[["team", "chunk", "seq", "match_id", "side", "date", "upd", "s_home", "weight", "init"]].copy()
-        out["pre"] = pre
-        out["post"] = post
-        out["change"] = change
-        return out
-
-    return fold
-
-
-def _long_view(matches: DataFrame) -> DataFrame:
-    upd = F.col("s_home").isNotNull() & (F.col("home_team") != F.col("away_team"))
-    common = [
-        F.col("match_id"),
-        F.col("date"),
-        upd.alias("upd"),
-        F.col("s_home").cast("double").alias("s_home"),
-        F.col("weight").cast("double").alias("weight"),
-    ]
-    home = matches.select(F.col("home_team").alias("team"), F.lit(0).alias("side"), *common)
-    away = matches.select(F.col("away_team").alias("team"), F.lit(1).alias("side"), *common)
-    return home.unionByName(away)
+_RATED = "match_id long, at_home boolean, at_away boolean, home_pre double, away_pre double, gain double, change double"
+
+
+def _replay(k: float):
+    def replay(games: pd.DataFrame, seats: pd.DataFrame) -> pd.DataFrame:
+        games = games.sort_values(["day", "match_id"])
+        rating = dict(zip(seats["team"], seats["rating"], strict=True))
+        known_home, known_away = (games[f"{side}_pre"].astype(float) for side in ("home", "away"))
+        # a missing rating of an opponent elsewhere is the one followed here
+        given_home, given_away = known_home.mask(games["at_home"]), known_away.mask(games["at_away"])
+        columns = games["home_team"], games["away_team"], games["s_home"], k * games["weight"], games["counts"], given_home, given_away
+        rated = []
+        for home, away, score, step, counts, home_pre, away_pre in zip(*(column.tolist() for column in columns), strict=True):
+            if home_pre != home_pre:
+                home_pre = rating[home]
+            if away_pre != away_pre:
+                away_pre = rating[away]
+            gain = 0.0
+            if counts:
+                gain = step * (score - 1.0 / (1.0 + 10.0 ** ((away_pre - home_pre) / 400.0)))
+                rating[home], rating[away] = home_pre + gain, away_pre - gain
+            rated.append((home_pre, away_pre, gain))
+        found = pd.DataFrame(rated, columns=["home_pre", "away_pre", "gain"], index=games.index)
+        moved = [
+            (found[f"{side}_pre"] - known).abs().fillna(math.inf).where(games[f"at_{side}"], 0.0)
+            for side, known in (("home", known_home), ("away", known_away))
+        ]
+        return games[["match_id", "at_home", "at_away"]].join(found).assign(change=moved[0].combine(moved[1], max))
+
+    return replay
+
+
+def _rate_block(games: DataFrame, ratings: DataFrame, groups: int, k: float, start: float, tol: float, folder: str) -> DataFrame:
+    """match_id, home_pre, away_pre and gain of every match of one block."""
+    spark = games.sparkSession
+    group = lambda team: F.pmod(F.xxhash64(team), F.lit(groups))
+    dealt = games.withColumn("group", F.explode(F.array_distinct(F.array(group("home_team"), group("away_team")))))
+    dealt = dealt.withColumns({"at_home": F.col("group") == group("home_team"), "at_away": F.col("group") == group("away_team")})
+    seats = dealt.select("group", F.explode(F.array("home_team", "away_team")).alias("team")).distinct()
+    seats = seats.join(ratings, "team", "left").select("group", "team", F.coalesce("rating", F.lit(start)).alias("rating"))
+    seats.write.parquet(f"{folder}/seats")
+    seats = spark.read.schema(seats.schema).parquet(f"{folder}/seats")
+    known = None
+    for sweep in count():
+        if known is None:
+            ready = dealt.withColumns({"home_pre": F.lit(None).cast("double"), "away_pre": F.lit(None).cast("double")})
+        else:
+            ready = dealt.join(known, "match_id")
+        path = f"{folder}/{sweep}"
+        rated = ready.groupBy("group").cogroup(seats.groupBy("group")).applyInPandas(_replay(k), _RATED)
+        rated.write.parquet(path)
+        rated = spark.read.schema(_RATED).parquet(path)
+        own = lambda side, name: F.max(F.when(F.col(f"at_{side}"), F.col(name))).alias(name)
+        known = rated.groupBy("match_id").agg(own("home", "home_pre"), own("away", "away_pre"))
+        if groups == 1:
+            return rated
+        worst = rated.agg(F.max("change")).first()[0]
+        log.info("elo sweep %d: largest change %s", sweep, worst)
+        if worst is None or worst <= tol:
+            return rated.groupBy("match_id").agg(own("home", "home_pre"), own("away", "away_pre"), own("home", "gain"))
 
 
 def elo_sweeps(
@@ -118,74 +102,72 @@ def elo_sweeps(
     k: float,
     start: float = 1500.0,
     initial: DataFrame | None = None,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    task_rows: int = TASK_ROWS,
+    team_matches: int = TEAM_MATCHES,
     tol: float = 1e-9,
-    checkpoint_every: int = 4,
 ) -> DataFrame:
     """Pre- and post-match rating of every (match, side).
 
-    ``matches`` has match_id, date, home_team, away_team, ``s_home`` (1, 0.5 or
-    0 from the home side; null for a row that must not update) and ``weight``.
-    Order is (date, match_id).  A row updates when ``s_home`` is set and the
-    teams differ; home gains ``k * weight * (s_home - E)`` and away loses it.
-    ``initial`` (team, rating) gives start ratings other than ``start``.
+    ``matches`` has match_id (unique), date, home_team, away_team, ``s_home`` (1,
+    0.5 or 0 from the home side; null for a row that must not update) and
+    ``weight``.  Order is (date, match_id); rows without a date come first.  A row
+    updates when ``s_home`` is set and the teams differ; home gains
+    ``k * weight * (s_home - E)`` and away loses it.  ``initial`` (team, rating)
+    gives start ratings other than ``start``.
 
     Returns team, match_id, side, date, upd, pre, post.
     """
     spark = matches.sparkSession
-    ensure_checkpoint_dir(spark)
-    long = _long_view(matches)
-    long = entity_sequence(long, ["team"], "date", ["match_id", "side"], name="seq")
-    long = long.withColumn("chunk", F.floor(F.col("seq") / F.lit(chunk_rows)).cast("long"))
-    if initial is not None:
-        init = initial.select(F.col("team"), F.col("rating").cast("double").alias("_init"))
-        long = long.join(init, "team", "left")
-        long = long.withColumn("_init", F.coalesce(F.col("_init"), F.lit(float(start))))
-    else:
-        long = long.withColumn("_init", F.lit(float(start)))
-    # The opponent's rating starts at its own initial value.
-    opp_init = long.select("match_id", (1 - F.col("side")).alias("side"), F.col("_init").alias("opp_pre"))
-    state = (
-        long.join(opp_init, ["match_id", "side"])
-        .withColumn("start", F.col("_init"))
-        .withColumn("pre_prev", F.lit(None).cast("double"))
-        .withColumnRenamed("_init", "init")
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/elo-{uuid.uuid4().hex}"
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    counts = F.col("s_home").isNotNull() & (F.col("home_team") != F.col("away_team"))
+    games = stored(
+        matches.select(
+            "match_id", "date", F.coalesce(F.unix_date("date"), F.lit(-(1 << 30))).alias("day"), "home_team", "away_team",
+            F.col("s_home").cast("double"), F.col("weight").cast("double"), F.coalesce(counts, F.lit(False)).alias("counts"),
+        ),
+        "games",
     )
-    fold = _make_fold(float(k))
-    # The prepared state is written once, so sweeps never replay the preparation.
-    state = state.checkpoint(eager=True)
-    multi_chunk = (state.agg(F.max("chunk")).first()[0] or 0) > 0
-    cols = ["team", "chunk", "seq", "match_id", "side", "date", "upd", "s_home", "weight",
-            "init", "opp_pre", "start", "pre_prev"]
-    held: list[DataFrame] = []
-    for sweep in count():
-        t0 = time.time()
-        out = state.select(*cols).groupBy("team", "chunk").applyInPandas(fold, _STATE_SCHEMA)
-        if sweep % checkpoint_every == checkpoint_every - 1:
-            # A reliable checkpoint every few sweeps cuts the lineage, so a
-            # lost executor replays at most that many sweeps.
-            out = out.checkpoint(eager=True)
-            for df in held:
-                df.unpersist()
-            held = []
-        else:
-            out = out.persist()
-            held.append(out)
-        worst = out.agg(F.max("change")).first()[0]
-        log.info("elo sweep %d: largest change %s (%.1fs)", sweep, worst, time.time() - t0)
-        if worst is not None and worst <= tol:
-            result = out.select("team", "match_id", "side", "date", "upd", "pre", "post")
-            return result
-        opp = out.select("match_id", (1 - F.col("side")).alias("side"), F.col("pre").alias("opp_pre"))
-        state = out.select("team", "chunk", "seq", "match_id", "side", "date", "upd", "s_home", "weight",
-                           "init", F.col("pre").alias("pre_prev")).join(opp, ["match_id", "side"])
-        if multi_chunk:
-            ends = out.groupBy("team", "chunk").agg(F.max_by("post", "seq").alias("_end"))
-            starts = ends.select("team", (F.col("chunk") + 1).alias("chunk"), F.col("_end").alias("start"))
-            state = state.join(starts, ["team", "chunk"], "left").withColumn(
-                "start", F.coalesce(F.col("start"), F.col("init")))
-        else:
-            state = state.withColumn("start", F.col("init"))
+    played = games.select(F.explode(F.array("home_team", "away_team")).alias("team")).groupBy("team").count()
+    teams, sides, busiest = played.agg(F.count("*"), F.sum("count"), F.max("count")).first()
+    rows = (sides or 0) // 2
+    blocks = max(1, math.ceil((busiest or 0) / task_rows), math.ceil(rows / max(task_rows, teams * team_matches / 2)))
+    cuts = []
+    if blocks > 1:
+        shares = [i / blocks for i in range(1, blocks)]
+        cuts = sorted(set(games.agg(F.percentile_approx("day", shares, 100 * blocks)).first()[0]))
+        # sorted by day, so that a block reads only its own part
+        games = stored(games.repartitionByRange("day", "match_id").sortWithinPartitions("day"), "ordered")
+
+    ratings = spark.createDataFrame([], "team string, rating double") if initial is None else initial.select("team", F.col("rating").cast("double"))
+    for i, (low, high) in enumerate(zip([None, *cuts], [*cuts, None], strict=True)):
+        block = games
+        if low is not None:
+            block = block.where(F.col("day") > low)
+        if high is not None:
+            block = block.where(F.col("day") <= high)
+        groups = max(1, math.ceil(rows / (len(cuts) + 1) / task_rows))
+        found = _rate_block(block.drop("date"), ratings, groups, float(k), float(start), tol, f"{folder}/sweeps-{i}")
+        side = lambda number, name, sign: F.struct(
+            F.col(f"{name}_team").alias("team"), F.lit(number).alias("side"), F.col(f"{name}_pre").alias("pre"),
+            (F.col(f"{name}_pre") + sign * F.col("gain")).alias("post"),
+        )
+        both = block.join(found, "match_id").withColumn("of", F.explode(F.array(side(0, "home", 1), side(1, "away", -1))))
+        both = both.select("of.team", "match_id", "of.side", "date", F.col("counts").alias("upd"), "of.pre", "of.post", "day")
+        # blocks lie side by side in one table
+        both.write.parquet(f"{folder}/rated/block={i}")
+        if high is not None:
+            ends = spark.read.schema(both.schema).parquet(f"{folder}/rated/block={i}").groupBy("team").agg(F.max_by("post", F.struct("day", "match_id")).alias("rating"))
+            ratings = stored(
+                ratings.withColumn("block", F.lit(0)).unionByName(ends.withColumn("block", F.lit(1)))
+                .groupBy("team").agg(F.max_by("rating", "block").alias("rating")),
+                f"ratings-{i}",
+            )
+    return spark.read.schema(both.schema).parquet(f"{folder}/rated").drop("day")
 
 
 def match_ratings(sides: DataFrame) -> DataFrame:

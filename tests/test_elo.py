@@ -44,11 +44,11 @@ def made_up_matches(n=300, seed=7):
     return rows
 
 
-@pytest.mark.parametrize("chunk_rows", [5, 50_000])
-def test_sweeps_equal_replay(spark, chunk_rows):
+@pytest.mark.parametrize(("task_rows", "team_matches"), [(60, 400), (100, 20), (50_000, 400)])
+def test_sweeps_equal_replay(spark, task_rows, team_matches):
     rows = made_up_matches()
     df = spark.createDataFrame(rows, "match_id long, date date, home_team string, away_team string, s_home double, weight double")
-    got = elo_sweeps(df, k=20.0, chunk_rows=chunk_rows).collect()
+    got = elo_sweeps(df, k=20.0, task_rows=task_rows, team_matches=team_matches).collect()
     want = replay(rows, 20.0)
     assert len(got) == len(want)
     for r in got:
@@ -60,7 +60,7 @@ def test_sweeps_equal_replay(spark, chunk_rows):
 def test_match_and_final_ratings(spark):
     rows = made_up_matches(80, seed=3)
     df = spark.createDataFrame(rows, "match_id long, date date, home_team string, away_team string, s_home double, weight double")
-    sides = elo_sweeps(df, k=32.0, chunk_rows=7)
+    sides = elo_sweeps(df, k=32.0, task_rows=20)
     want = replay(rows, 32.0)
     per_match = {r["match_id"]: r for r in match_ratings(sides).collect()}
     for mid, *_ in rows:
@@ -74,3 +74,17 @@ def test_match_and_final_ratings(spark):
     assert finals.keys() == last.keys()
     for team, rating in last.items():
         assert finals[team] == pytest.approx(rating, abs=1e-6)
+
+
+def test_long_histories_equal_replay(spark):
+    """Twenty invented teams with 3,000 matches each, in several blocks of two groups."""
+    rnd = random.Random(5)
+    rows = []
+    for mid in range(30_000):
+        home, away = rnd.sample(range(20), 2)
+        rows.append((mid, dt.date(1950, 1, 1) + dt.timedelta(days=mid // 3), f"T{home}", f"T{away}", rnd.choice([1.0, 0.5, 0.0]), 1.0))
+    df = spark.createDataFrame(rows, "match_id long, date date, home_team string, away_team string, s_home double, weight double")
+    want = replay(rows, 20.0)
+    got = elo_sweeps(df, k=20.0, task_rows=4_000).collect()
+    assert len(got) == len(want)
+    assert max(abs(r["pre"] - want[r["match_id"], r["side"]][0]) for r in got) < 1e-6
