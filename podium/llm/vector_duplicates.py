@@ -189,7 +189,7 @@ def vector_duplicates(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     for length, n in sorted(map(tuple, distinct.groupBy("length").count().collect())):
         of_length = distinct.where(F.col("length") == length)
         sample = of_length.orderBy(F.xxhash64("vec")).limit(SAMPLE_ROWS).select("embedding").toArrow()
-        centroids = _centroids(_unit(_matrix(sample["embedding"])), int(min(CENTROIDS, 1 + n // (4 * PART_ROWS))))
+        centroids = _centroids(_unit(_matrix(sample["embedding"])), int(min(CENTROIDS, max(SHARDS_PER_VECTOR, n // PART_ROWS))))
         dealt = of_length.select("vec", "embedding").mapInArrow(_deal(spark.sparkContext.broadcast(centroids)), "vec long, homes array<int>")
         rows.append(dealt)
     alone = vectors.where("not sound").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
