@@ -9,10 +9,10 @@ parameters, metrics), all written with Spark so that any executor can read
 them.
 """
 
-from podium.ml.bundle import bundle_exists, bundle_path, load_model, load_table, save_model, save_table
+from podium.ml.bundle import bundle_exists, bundle_path, load_model, load_table, save_model
 from podium.ml.fit import (
     assemble,
-    fit_partitions,
+    fit_rows,
     importance_table,
     positive_probability,
     training_frame,
@@ -22,12 +22,11 @@ __all__ = [
     "assemble",
     "bundle_exists",
     "bundle_path",
-    "fit_partitions",
+    "fit_rows",
     "importance_table",
     "load_model",
     "load_table",
     "positive_probability",
     "save_model",
-    "save_table",
     "training_frame",
 ]

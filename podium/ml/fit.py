@@ -1,14 +1,7 @@
-"""Feature assembly, training partitions, probabilities and importances.
-
-Tree fits in MLlib run one Spark job per tree level, so their cost at small
-sizes is scheduling, not compute.  :func:`fit_partitions` sizes the training
-frame to its row count (one partition per ``rows_per_partition`` rows), which
-keeps small fits cheap and still spreads a large table over the cluster.
-"""
+"""Feature assembly, training frames, probabilities and importances."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
@@ -16,27 +9,26 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_PARTITION = 500_000
-
 
 def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> DataFrame:
     """Add a vector column of ``features`` in order; nulls become NaN-free zeros only if filled before."""
     return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="keep").transform(df)
 
 
-def fit_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Repartition a training frame to one partition per ``rows_per_partition`` rows, then cache it."""
-    n = df.count()
-    parts = max(1, math.ceil(n / rows_per_partition))
-    out = df.repartition(parts) if parts > 1 else df.coalesce(1)
-    return out.cache()
+def fit_rows(df: DataFrame) -> DataFrame:
+    """Cache a training frame in a fixed order within partitions.
+
+    Trees sample rows by their place, so the order makes the same seed sample the
+    same rows.  The partitions stay as the last shuffle left them.
+    """
+    return df.sortWithinPartitions(F.xxhash64(*df.columns)).cache()
 
 
 def training_frame(df: DataFrame, features: Sequence[str], label: str, extra: Sequence[str] = ()) -> DataFrame:
-    """Assembled features with the label as double, sized and cached for fitting."""
+    """Assembled features with the label as double, ordered and cached for fitting."""
     cols = [*features, label, *[c for c in extra if c not in features and c != label]]
     base = df.select(*cols).withColumn(label, F.col(label).cast("double"))
-    return fit_partitions(assemble(base, features))
+    return fit_rows(assemble(base, features))
 
 
 def positive_probability(prob_col: str = "probability") -> Column:

@@ -157,7 +157,9 @@ def cycling_next_rank_forecast(spark: SparkSession, root: str, pattern: str | No
     seasons = _seasons(spark, root)
     speed_default = exact_median(seasons.filter(F.col("Year") < TEST_FROM_YEAR), "avg_speed")
     if pattern is not None:
-        seasons = seasons.filter(F.col("Rider").rlike("(?iu)" + pattern))
+        # any spelling of a rider may match; the forecast still takes all of their rows
+        asked = seasons.filter(F.col("Rider").rlike("(?iu)" + pattern)).select("race", "rider_clean").distinct()
+        seasons = seasons.join(asked, ["race", "rider_clean"], "left_semi")
     feats = next_edition_features(seasons, speed_default)
     scored = model.transform(assemble(feats, features))
     return scored.select(

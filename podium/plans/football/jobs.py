@@ -26,8 +26,16 @@ from podium.sources import tables
 from podium.sources.derived import derived_table
 
 
+def _match_inputs(root: str) -> list[str]:
+    return [tables.table_path(root, name) for name in ("football_results", "team_aliases")]
+
+
 def _aliased(spark: SparkSession, root: str) -> DataFrame:
-    return aliased_matches(tables.football_results(spark, root), tables.team_aliases(spark, root))
+    """Current matches of this input with current team names, built once and then reused."""
+    def build() -> DataFrame:
+        return aliased_matches(tables.football_results(spark, root), tables.team_aliases(spark, root))
+
+    return derived_table(spark, root, "football_matches", _match_inputs(root), build)
 
 
 def _current(spark: SparkSession, root: str) -> DataFrame:
@@ -36,8 +44,7 @@ def _current(spark: SparkSession, root: str) -> DataFrame:
 
 def elo_sides_table(spark: SparkSession, root: str) -> DataFrame:
     """The per-(match, side) Elo table of this input, built once and then reused."""
-    inputs = [tables.table_path(root, "football_results"), tables.table_path(root, "team_aliases")]
-    return derived_table(spark, root, "football_elo_sides", inputs, lambda: elo_sides(_aliased(spark, root)))
+    return derived_table(spark, root, "football_elo_sides", _match_inputs(root), lambda: elo_sides(_aliased(spark, root)))
 
 
 # Rules that make a delivered record invalid, with the reason kept in quarantine.

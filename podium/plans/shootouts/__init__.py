@@ -116,7 +116,7 @@ def shootout_forest():
 def shootout_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit the forest on labelled training shootouts; accuracy and confusion counts on the held-out fifth."""
     from podium.ml import assemble, importance_table, load_table, save_model
-    from podium.ml.fit import fit_partitions
+    from podium.ml.fit import fit_rows
     from podium.operators.metrics import binary_counts
 
     feats = shootout_features_job(spark, root).filter(F.col("label").isNotNull())
@@ -128,7 +128,7 @@ def shootout_model(spark: SparkSession, root: str) -> DataFrame:
         ),
         FEATURES,
     )
-    train = fit_partitions(rows.filter(F.col("split") == "train").select("features", "label_d"))
+    train = fit_rows(rows.filter(F.col("split") == "train").select("features", "label_d"))
     model = shootout_forest().fit(train)
     train.unpersist()
     test = model.transform(rows.filter(F.col("split") == "test")).withColumn(

@@ -10,9 +10,12 @@ A changed input gives a new fingerprint and so a fresh table.
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from podium.session import dataset_key, work_dir
 
@@ -46,6 +49,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def publish(spark: SparkSession, place: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new folder below ``place``, then list it there; return the folder.
+
+    Readers see a folder only once it is listed, so two sessions may write at the
+    same time, and nothing that is being read is ever replaced.
+    """
+    folder = f"{place}/{uuid.uuid4().hex}"
+    write(folder)
+    spark.createDataFrame([(time.time(), folder)], "at double, folder string").coalesce(1).write.mode("append").parquet(
+        f"{place}/published"
+    )
+    return folder
+
+
+def published(spark: SparkSession, place: str) -> str | None:
+    """The folder that was last listed below ``place``."""
+    if not path_exists(spark, f"{place}/published"):
+        return None
+    newest = spark.read.schema("at double, folder string").parquet(f"{place}/published").orderBy(F.col("at").desc()).first()
+    return newest["folder"] if newest else None
+
+
 def derived_table(
     spark: SparkSession,
     root: str,
@@ -55,7 +80,5 @@ def derived_table(
 ) -> DataFrame:
     """Read the derived table ``name`` for these inputs, building and writing it first if absent."""
     fp = input_fingerprint(spark, inputs)
-    path = work_dir(spark, "derived", dataset_key(root), name, fp)
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    place = work_dir(spark, "derived", dataset_key(root), name, fp)
+    return spark.read.parquet(published(spark, place) or publish(spark, place, lambda path: build().write.parquet(path)))

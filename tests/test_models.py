@@ -18,6 +18,23 @@ def test_scoring_fails_without_a_saved_bundle(spark, odd):
         cycling_models.score_season(spark, odd)
 
 
+def test_bundles_belong_to_their_delivery(spark, tmp_path):
+    from pyspark.ml.feature import VectorAssembler
+
+    from podium.ml import bundle_exists, load_model, load_table, save_model
+
+    root = str(tmp_path / "tables")
+    spark.range(3).write.parquet(f"{root}/shootouts.parquet")
+    assert not bundle_exists(spark, root, "sums")
+    for n in (1, 2):
+        save_model(spark, root, "sums", VectorAssembler(inputCols=["a"] * n, outputCol="v"), ["b", "a"], {"rows": spark.range(n)})
+        model, features = load_model(spark, root, "sums", VectorAssembler)
+        assert (len(model.getInputCols()), features) == (n, ["b", "a"])
+        assert load_table(spark, root, "sums", "rows").count() == n
+    spark.range(1).write.mode("append").parquet(f"{root}/shootouts.parquet")
+    assert not bundle_exists(spark, root, "sums")
+
+
 def test_rank_model_laws(spark, tiny):
     metrics = {r["split"]: r for r in cycling_models.cycling_rank_model(spark, tiny).collect()}
     assert set(metrics) == {"train", "test"}
