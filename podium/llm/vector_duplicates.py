@@ -1,15 +1,18 @@
 """Near-duplicate vectors by search in pruned neighbour graphs.
 
-Vectors are dealt to the shards of their nearest centroids, so shards overlap.  In
-each shard a flat graph is built: a vector's nearest neighbours and some random
-vectors are its candidates, and robust pruning keeps those that no kept one is
-much closer to.  Adjacency lists are united with their reverse.  A search starts at
+A vector lives in the shard of its nearest centroid, and is searched for there and in
+every other shard whose border is so near that vectors in range may live behind it.
+However many shards a dense group is cut into, its links are found across them.  In
+each shard a flat graph of those who live there is built: a vector's nearest neighbours
+and some random vectors are its candidates, and robust pruning keeps those that no kept
+one is much closer to.  Adjacency lists are united with their reverse.  A search starts at
 the medoids, walks greedily towards the vector, and then expands every vector in
 range until no new one turns up.  Found pairs are verified by their cosine in
-double precision.  A pair that meets in several shards counts in the first.
+double precision.  Where each of two vectors is searched for in the shard of the other,
+each search counts for its own vector; where only one is, it counts for both.
 
-Equal vectors are searched for once.  Shards above a size are cut into parts, and
-every pair of parts is searched by itself, so no task holds a whole large shard.
+Equal vectors are searched for once.  Shards above a size are cut into parts, as are the
+vectors searched for in them, so no task holds a whole large shard.
 """
 
 from __future__ import annotations
@@ -25,8 +28,11 @@ from podium.llm.storage import stored
 #: Centroids are fitted to at most this many vectors, those with the least hash of their id.
 SAMPLE_ROWS = 20_000
 CENTROIDS = 256
-SHARDS_PER_VECTOR = 3
+LEAST_CENTROIDS = 3
 PART_ROWS = 2_000
+#: How far behind a border vectors in range are looked for, in standard deviations of their
+#: distance along one direction.  A vector right at the border misses 2% of them.
+REACH = 2.0
 _CANDIDATES, _RANDOM, _DEGREE, _SLACK, _BEAM, _MEDOIDS = 40, 8, 20, 1.2, 24, 8
 
 
@@ -126,26 +132,25 @@ def _local_components(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _search_parts(least: float):
     def search_parts(table: pa.Table) -> pa.Table:
-        # rows in order of id, so that the smallest index is the smallest id
-        table = table.sort_by("vec")
-        shard, low, high = (table[name][0].as_py() for name in ("shard", "low", "high"))
-        part, copies, ids = (table[name].to_numpy() for name in ("part", "copies", "vec"))
-        vectors, homes = _unit(_matrix(table["embedding"])), _matrix(table["homes"]).astype(int)
-        base, asked = np.flatnonzero(part == low), np.flatnonzero(part == high)
+        # in order of id, so that the smallest node is the smallest id
+        ids, node = np.unique(table["vec"].to_numpy(), return_inverse=True)
+        copies, home, lives = (table[name].to_numpy() for name in ("copies", "home", "lives"))
+        vectors, homes = _unit(_matrix(table["embedding"])), table["homes"].combine_chunks()
+        dealt = np.zeros((len(node), CENTROIDS), bool)
+        dealt[np.repeat(np.arange(len(node)), homes.value_lengths().to_numpy()), homes.flatten().to_numpy()] = True
+        base, asked = np.flatnonzero(lives), np.flatnonzero(~lives)
         a, b = [np.zeros(0, int)], [np.zeros(0, int)]
         if len(base):
             graph = Graph(vectors[base])
             for i in asked:
                 found = base[graph.search(vectors[i], least)]
-                found = found[found != i]
+                found = found[node[found] != node[i]]
                 a.append(np.full(len(found), i))
                 b.append(found)
         a, b = np.concatenate(a), np.concatenate(b)
-        pairs = np.unique(np.minimum(a, b) * len(ids) + np.maximum(a, b))
-        a, b = pairs // len(ids), pairs % len(ids)
-        common = (homes[a][:, :, None] == homes[b][:, None, :]).any(axis=2)
-        first = np.where(common, homes[a], np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max) == shard
-        links = np.bincount(a[first], copies[b[first]], len(ids)) + np.bincount(b[first], copies[a[first]], len(ids))
+        alone = ~dealt[b, home[a]]
+        links = np.bincount(node[a], copies[b], len(ids)) + np.bincount(node[b[alone]], copies[a[alone]], len(ids))
+        a, b = node[a], node[b]
         root = _local_components(len(ids), a, b)
         linked = np.union1d(a, b)
         return pa.table({"vec": ids[linked], "links": links[linked].astype(np.int64), "root": ids[root[linked]]})
@@ -153,15 +158,26 @@ def _search_parts(least: float):
     return search_parts
 
 
+def _margin(vectors: np.ndarray, centroids: np.ndarray, least: float) -> float:
+    """How far behind a border between shards vectors in range of one before it are looked for."""
+    apart = vectors - centroids[(vectors @ centroids.T).argmax(axis=1)]
+    spread = apart.T @ apart
+    # the number of directions that vectors differ in: the fewer, the more of a distance falls on one
+    directions = np.trace(spread) ** 2 / max(np.square(spread).sum(), 1e-300)
+    return np.sqrt(2 - 2 * least) * min(1.0, REACH / np.sqrt(max(1.0, directions)))
+
+
 def _deal(broadcast):
     def deal(batches):
-        centroids = broadcast.value
+        centroids, margin = broadcast.value
+        between = np.sqrt(np.maximum(1e-12, 2 - 2 * centroids @ centroids.T))
         for batch in batches:
             if batch.num_rows:
                 likeness = _unit(_matrix(batch.column(1))) @ centroids.T
-                n = min(SHARDS_PER_VECTOR, likeness.shape[1])
-                homes = np.sort(np.argpartition(-likeness, n - 1, axis=1)[:, :n], axis=1)
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(homes), pa.list_(pa.int32()))], ["vec", "homes"])
+                home = likeness.argmax(axis=1)
+                near = (likeness.max(axis=1, keepdims=True) - likeness) / between[home] <= margin
+                homes = pa.array([np.flatnonzero(row) for row in near], pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(home, pa.int32()), homes], ["vec", "home", "homes"])
 
     return deal
 
@@ -189,8 +205,10 @@ def vector_duplicates(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     for length, n in sorted(map(tuple, distinct.groupBy("length").count().collect())):
         of_length = distinct.where(F.col("length") == length)
         sample = of_length.orderBy(F.xxhash64("vec")).limit(SAMPLE_ROWS).select("embedding").toArrow()
-        centroids = _centroids(_unit(_matrix(sample["embedding"])), int(min(CENTROIDS, max(SHARDS_PER_VECTOR, n // PART_ROWS))))
-        dealt = of_length.select("vec", "embedding").mapInArrow(_deal(spark.sparkContext.broadcast(centroids)), "vec long, homes array<int>")
+        sample = _unit(_matrix(sample["embedding"]))
+        centroids = _centroids(sample, int(min(CENTROIDS, max(LEAST_CENTROIDS, n // PART_ROWS))))
+        shards = spark.sparkContext.broadcast((centroids, _margin(sample, centroids, least)))
+        dealt = of_length.select("vec", "embedding").mapInArrow(_deal(shards), "vec long, home int, homes array<int>")
         rows.append(dealt)
     alone = vectors.where("not sound").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     if not rows:
@@ -199,13 +217,17 @@ def vector_duplicates(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     for more in rows[1:]:
         homes = homes.unionByName(more)
 
-    placed = stored(distinct.join(homes, "vec").withColumn("shard", F.explode("homes")))
+    placed = stored(distinct.join(homes, "vec").withColumn("shard", F.explode("homes")).withColumn("lives", F.expr("shard = home")))
     shard = ["label", "length", "shard"]
-    parts = placed.groupBy(shard).agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
-    placed = placed.join(parts, shard).withColumn("part", F.pmod(F.xxhash64("vec"), "parts").cast("int"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    placed = placed.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-    found = stored(placed.groupBy(*shard, "low", "high").applyInArrow(_search_parts(least), "vec long, links long, root long"))
+    in_parts = lambda n: F.ceil(n / PART_ROWS).cast("int")
+    parts = placed.groupBy(shard).agg(in_parts(F.count_if("lives")).alias("parts"), in_parts(F.count("*")).alias("asked_parts"))
+    placed = placed.join(parts.where("parts > 0"), shard)
+    part = lambda n: F.pmod(F.xxhash64("vec"), n).cast("int")
+    every_part = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    living = placed.where("lives").withColumn("part", part("parts")).withColumn("asked_part", every_part("asked_parts"))
+    asked = placed.withColumn("lives", F.lit(False)).withColumn("asked_part", part("asked_parts")).withColumn("part", every_part("parts"))
+    searches = living.unionByName(asked).groupBy(*shard, "part", "asked_part")
+    found = stored(searches.applyInArrow(_search_parts(least), "vec long, links long, root long"))
 
     groups = components(found.select(F.col("vec").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("vec").agg(F.sum("links").alias("links"))

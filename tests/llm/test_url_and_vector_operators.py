@@ -38,3 +38,17 @@ def test_vector_links_match_all_pairs(spark, monkeypatch):
     expected = linked.sum(axis=1) - 1
     got = np.array([found[row[0]].n_links for row in rows[:620]])
     assert (got <= expected).all() and got.sum() >= 0.9 * expected.sum() > 0
+
+
+def test_links_of_a_dense_group_are_found_across_many_shards(spark, monkeypatch):
+    monkeypatch.setattr("podium.llm.vector_duplicates.PART_ROWS", 50)
+    random = np.random.default_rng(2)
+    vectors = random.normal(size=(6000, 64))
+    # a third of the rows are near copies of one vector, with a typical cosine of 0.95
+    vectors[::3] = vectors[0] + random.normal(size=(2000, 64)) * 0.23 * np.linalg.norm(vectors[0]) / 8
+    rows = [(i, vector.tolist(), 1) for i, vector in enumerate(vectors)]
+    found = {row.vec_id: row.n_links for row in vector_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (vectors @ vectors.T >= 0.93).sum(axis=1) - 1
+    got = np.array([found[i] for i in range(len(rows))])
+    assert (got <= expected).all() and got.sum() >= 0.9 * expected.sum() > 0
