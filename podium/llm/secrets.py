@@ -21,11 +21,18 @@ KINDS = ("assign", "access", "hex", "entropy")
 WINDOW = 20
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 #: Character classes, the first that fits counts, with the entropy in bits a character that makes a secret.
-CLASSES = (("[0-9]+", 9.0), ("[0-9A-Fa-f-]+", 3.0), ("[a-z/_-]+|[A-Z/_-]+|[A-Z]?[a-z]+", 9.0), (".*", 3.6))
-#: Placeholders, runs of one character, UUIDs, and words or numbers joined by signs.
+#: Long ordinary words stay below 3.6; of random strings of 32 characters 9 in 10 or more reach their threshold.
+CLASSES = (
+    ("[0-9]+", 2.9),
+    ("[0-9A-Fa-f-]+", 3.0),
+    ("[a-z/_-]+|[A-Z/_-]+|[A-Z]?[a-z]+", 3.6),
+    ("[A-Za-z/_-]+", 3.8),
+    (".*", 3.6),
+)
+#: Placeholders, runs of one character, UUIDs, and words or numbers shorter than a window, joined by signs.
 ALLOWED = (
     r"(?i)example|sample|placeholder|your_|changeme|(.)\1{5}|0123456789|abcdefgh"
-    r"|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[+/_=-]*([a-z]+|[0-9]+)([+/_=-]+([a-z]+|[0-9]+))*[+/_=-]*$"
+    r"|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[+/_=-]*([a-z]{1,19}|[0-9]{1,19})([+/_=-]+([a-z]{1,19}|[0-9]{1,19}))*[+/_=-]*$"
 )
 
 # Private-use characters that stand around matches while positions are read off.
@@ -70,7 +77,7 @@ def _random(part: Column) -> Column:
     least = F.lit(None).cast("double")
     for pattern, bits in reversed(CLASSES):
         least = F.when(part.rlike(f"^(?:{pattern})$"), F.lit(bits)).otherwise(least)
-    return F.when((least < 9) & ~part.rlike(ALLOWED), highest_entropy(part) >= least).otherwise(False)
+    return F.when(~part.rlike(ALLOWED), highest_entropy(part) >= least).otherwise(False)
 
 
 def secret_spans(text: Column) -> tuple[Column, Column]:

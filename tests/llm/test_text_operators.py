@@ -108,6 +108,18 @@ def test_secrets_are_found_and_masked(spark):
     assert [(row.spans, row.masked) for row in rows[1:]] == [([], None), ([], "")]
 
 
+def masked_texts(spark, texts):
+    rows = find_secrets(spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)], DOCUMENT))
+    return [row.text for row in rows.orderBy("doc_id").select(masked(F.col("text"), F.col("spans")).alias("text")).collect()]
+
+
+def test_random_letters_and_digits_are_secrets(spark):
+    # All keys here are made up for the test.
+    keys = ["qzjxwvkpmhtrbgydnfclsoeuqpwm", "QZJXWVKPMHTRBGYDNFCLSOEUQPWM", "qZjXwVkPmHtRbGyDnFcLsOeUQpWm", "8305917246603918275446172093"]
+    words = ["internationalizations", "some-long-name/of-a-page-about-quick-foxes", "2024-01-31/2024-02-29"]
+    assert masked_texts(spark, keys + words) == ["[SECRET]"] * 4 + words
+
+
 def test_quality_grades_unseen_documents(spark):
     # Invented texts: the grade decides which marker word occurs.
     text = lambda i: " ".join(f"w{i * k % 50}" for k in range(1, 30)) + (" vile", " spam", "")[i % 3]
