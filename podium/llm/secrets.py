@@ -103,13 +103,14 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     """Add ``known`` and ``spans`` to the rows of ``documents``, in order of start.
 
     ``known`` holds the spans of known forms, ``spans`` these and the strings of
-    high entropy that overlap none of them.  Columns of these names are replaced.
+    high entropy that reach beyond them.  Columns of these names are replaced.
     Null and empty texts have no spans.
     """
     known, random = secret_spans(F.col("text"))
     found = documents.withColumns({"known": known, "spans": random})
-    apart = lambda span: ~F.exists("known", lambda other: (other.start < span.end) & (span.start < other.end))
-    return found.withColumn("spans", F.array_sort(F.concat("known", F.filter("spans", apart))))
+    covered = lambda at, other: F.when(other.start <= at, F.greatest(at, other.end)).otherwise(at)
+    beyond = lambda span: F.aggregate("known", span.start, covered) < span.end
+    return found.withColumn("spans", F.array_sort(F.concat("known", F.filter("spans", beyond))))
 
 
 def masked(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:

@@ -120,6 +120,13 @@ def test_random_letters_and_digits_are_secrets(spark):
     assert masked_texts(spark, keys + words) == ["[SECRET]"] * 4 + words
 
 
+def test_secrets_joined_to_known_forms_are_masked_whole(spark):
+    # All credentials here are made up for the test.
+    random = "tR7kQ2mZ9xLw4VbN8sYc1Hd5"
+    texts = [f"a AKIA{'Q7' * 8}/{random} b", f"a {'0a1b' * 6}-{random} b", f"a {random}/{'0a1b' * 6} b"]
+    assert masked_texts(spark, texts) == ["a [SECRET] b"] * 3
+
+
 def test_quality_grades_unseen_documents(spark):
     # Invented texts: the grade decides which marker word occurs.
     text = lambda i: " ".join(f"w{i * k % 50}" for k in range(1, 30)) + (" vile", " spam", "")[i % 3]
