@@ -3,8 +3,8 @@
 Patterns find credentials of a known form.  Other long strings are judged by
 their Shannon entropy in a sliding window: as the window moves on, the counts of
 only two characters change, and the entropy is updated from these.  A string is
-reported if some window reaches the threshold of its character class and the
-allow-list doesn't excuse it.
+reported if some window without a placeholder reaches the threshold of the string's
+character class, unless the whole string has an ordinary form.
 """
 
 from __future__ import annotations
@@ -29,11 +29,16 @@ CLASSES = (
     ("[A-Za-z/_-]+", 3.8),
     (".*", 3.6),
 )
-#: Placeholders, runs of one character, UUIDs, and words or numbers shorter than a window, joined by signs.
+#: UUIDs, and words or numbers shorter than a window, joined by signs.
 ALLOWED = (
-    r"(?i)example|sample|placeholder|your_|changeme|(.)\1{5}|0123456789|abcdefgh"
-    r"|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[+/_=-]*([a-z]{1,19}|[0-9]{1,19})([+/_=-]+([a-z]{1,19}|[0-9]{1,19}))*[+/_=-]*$"
+    r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
+    r"|^[+/_=-]*([a-z]{1,19}|[0-9]{1,19})([+/_=-]+([a-z]{1,19}|[0-9]{1,19}))*[+/_=-]*$"
 )
+_ROWS = ("abcdefghijklmnopqrstuvwxyz", "0123456789")
+#: Placeholders, runs of one character, and pieces of the alphabet excuse the windows that hold them, and no others.
+PLACEHOLDERS = r"(?i)example|sample|placeholder|your_|changeme|(.)\1{5}|" + "|".join(row[i : i + 8] for row in _ROWS for i in range(len(row) - 7))
+#: Long strings are judged in pieces that share all but one character of a window.
+_PIECES = f"(?=(.{{1,{256 + WINDOW - 1}}})).{{1,256}}"
 
 # Private-use characters that stand around matches while positions are read off.
 _OPEN, _CLOSE, _OTHER = "\ue000", "\ue001", "\ue002"
@@ -55,7 +60,7 @@ def _matches(text: Column, pattern: str, kind: str, wanted: Callable[[Column], C
 
 
 def highest_entropy(text: Column, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits a character, of any ``window`` characters of a longer text."""
+    """The highest Shannon entropy, in bits a character, of any ``window`` characters of a text that hold no placeholder."""
     times_log = lambda n: F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(0.0)
     count = lambda part, char: F.length(part) - F.length(F.replace(part, char, F.lit("")))
 
@@ -67,7 +72,8 @@ def highest_entropy(text: Column, window: int = WINDOW) -> Column:
         total = state.total + times_log(more + 1) - times_log(more)
         total -= F.when(i > window, times_log(less) - times_log(less - 1)).otherwise(0.0)
         entropy = F.log2(F.lit(float(window))) - total / window
-        return F.struct(total.alias("total"), F.when(i >= window, F.greatest(state.best, entropy)).otherwise(state.best).alias("best"))
+        judged = (i >= window) & ~F.substring(text, i - window + 1, F.lit(window)).rlike(PLACEHOLDERS)
+        return F.struct(total.alias("total"), F.when(judged, F.greatest(state.best, entropy)).otherwise(state.best).alias("best"))
 
     start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
     return F.aggregate(F.sequence(F.lit(1), F.length(text)), start, step, lambda state: state.best)
@@ -77,7 +83,8 @@ def _random(part: Column) -> Column:
     least = F.lit(None).cast("double")
     for pattern, bits in reversed(CLASSES):
         least = F.when(part.rlike(f"^(?:{pattern})$"), F.lit(bits)).otherwise(least)
-    return F.when(~part.rlike(ALLOWED), highest_entropy(part) >= least).otherwise(False)
+    pieces = F.regexp_extract_all(part, F.lit(_PIECES), F.lit(1))
+    return F.when(~part.rlike(ALLOWED), F.exists(pieces, lambda piece: highest_entropy(piece) >= least)).otherwise(False)
 
 
 def secret_spans(text: Column) -> tuple[Column, Column]:

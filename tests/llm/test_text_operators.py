@@ -127,6 +127,13 @@ def test_secrets_joined_to_known_forms_are_masked_whole(spark):
     assert masked_texts(spark, texts) == ["a [SECRET] b"] * 3
 
 
+def test_placeholders_excuse_only_their_surroundings(spark):
+    # The key is made up for the test, after the form of private keys in one line.
+    key = "b3BlbnNzaC1rZXktdjEAAAAABG5vbmUAAAAEbm9uZQAAAAAAAAABAAAAMw" + "tR7kQ2mZ9xLw4VbN8sYc1Hd5" * 20
+    ordinary = ["ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", "my-EXAMPLE-key4you2use", "A" * 600]
+    assert masked_texts(spark, [key, "A" * 300 + key, *ordinary]) == ["[SECRET]"] * 2 + ordinary
+
+
 def test_quality_grades_unseen_documents(spark):
     # Invented texts: the grade decides which marker word occurs.
     text = lambda i: " ".join(f"w{i * k % 50}" for k in range(1, 30)) + (" vile", " spam", "")[i % 3]
