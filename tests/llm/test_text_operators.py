@@ -1,9 +1,11 @@
 """Operators on documents against plain versions that look at everything."""
 
 import hashlib
+import math
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from podium.llm.contamination import contamination
@@ -152,6 +154,36 @@ def test_domain_scores_prefer_the_target(spark):
     assert max(scores[i].difference for i in range(1, 40, 2)) < min(scores[i].difference for i in range(0, 40, 2))
 
 
+def test_domain_scores_count_every_word_and_pair(spark, monkeypatch):
+    monkeypatch.setattr("podium.llm.domain_scores.FREQUENT_PAIRS", 1000)
+    # Invented texts with more different words than a fixed vocabulary of 65,536 would hold.
+    texts = [" ".join(f"w{(i * 400 + k * (1 + i % 3)) % 79_000}" for k in range(400)) for i in range(200)]
+    texts += [texts[0], "", None]
+    ids = [*range(200), 0, 201, 202]
+    split = [(text or "").split() for text in texts]
+    models = []
+    for chosen in (split[:50], split):
+        single, pair = Counter(), Counter()
+        for found in chosen:
+            single.update(found + [None] * bool(found))
+            pair.update(zip([None, *found], found))
+        models.append((single, pair, sum(map(len, chosen))))
+    known = len(models[1][0])
+
+    def loss(found, single, pair, total):
+        chance = lambda a, b: min(1, (pair[a, b] + 50 * (single[b] + 1) / (total + known)) / (single[a] + 50))
+        return -sum(math.log(chance(a, b)) for a, b in zip([None, *found], found)) / len(found)
+
+    documents = spark.createDataFrame(list(zip(ids, texts, [None] * len(ids))), DOCUMENT)
+    rows = domain_scores(documents, documents.where("doc_id < 50").dropDuplicates(["doc_id"])).collect()
+    assert sorted(row.doc_id for row in rows) == sorted(ids)
+    for row in rows:
+        found = split[ids.index(row.doc_id)]
+        assert row.n_words == len(found)
+        expected = [loss(found, *model) for model in models] if found else [None, None]
+        assert [row.target_loss, row.background_loss] == (pytest.approx(expected) if found else expected)
+
+
 def test_token_counts_round_trip(spark):
     lengths = [0, 5, 1, 0, 17, 3, 40, 2]
     tokens = b"".join(b"\x01\x00" * n + b"\xff\xff" for n in lengths) + b"\x02\x00" * 4
