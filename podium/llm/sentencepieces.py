@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,24 +22,39 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 _MARKED = re.compile(f"[ {MARK}]+[^ {MARK}]*")
-#: Words and characters a word that a task's table holds at most.  Longer words are segmented each time.
-TABLE_WORDS = 1 << 18
-WORD_CHARACTERS = 64
-
-
-class _Table(dict):
-    """What ``make`` gives for each key, made when a key is first asked for; starts anew when full."""
-
-    def __init__(self, make, longest: int):
-        self.make, self.longest = make, longest
-
-    def __missing__(self, key):
-        value = self.make(key)
-        if len(key) <= self.longest:
-            if len(self) >= TABLE_WORDS:
-                self.clear()
-            self[key] = value
-        return value
+#: Words, or characters if these are more, that a task's table holds before it starts anew.
+TABLE_SIZE = 1 << 20
+#: Words that are looked up at a time.
+GROUP_WORDS = 1 << 17
+
+
+class _Table:
+    """The value of each key, made by ``make`` from a list of keys when it first occurs."""
+
+    def __init__(self, make, characters: int):
+        self.make, self.characters = make, characters
+        self.values, self.size = {}, 0
+
+    def look_up(self, rows):
+        """The values of each row of keys, in order."""
+        waiting, n = [], 0
+        for keys in rows:
+            waiting.append(keys)
+            n += len(keys)
+            if n >= GROUP_WORDS:
+                yield from self._group(waiting)
+                waiting, n = [], 0
+        yield from self._group(waiting)
+
+    def _group(self, rows):
+        asked = set().union(*rows)
+        if self.size > TABLE_SIZE:
+            self.values, self.size = {}, 0
+        new = list(asked - self.values.keys())
+        self.values.update(zip(new, self.make(new), strict=True))
+        self.size += sum(1 + len(key) // self.characters for key in new)
+        for keys in rows:
+            yield list(map(self.values.__getitem__, keys))
 
 
 def _processor(model: bytes):
@@ -66,17 +83,18 @@ def _encode(model):
         pieces = _processor(model.value)
         begin, end, mark = (np.array([i], "<u4").tobytes() for i in (pieces.bos_id(), pieces.eos_id(), pieces.piece_to_id(MARK)))
 
-        def segment(word: str) -> bytes:
-            # the processor puts the first mark back
-            return np.array(pieces.encode(word[1:]), "<u4").tobytes() if len(word) > 1 else mark
+        def segment(words: list[str]) -> list[bytes]:
+            # the processor puts the first mark back, but not before nothing
+            found = pieces.encode([word[1:] for word in words], num_threads=1)
+            packed = array("I", chain.from_iterable(found)).tobytes()
+            ends = (4 * np.cumsum(list(map(len, found)), dtype=np.int64)).tolist()
+            return [packed[a:b] or mark for a, b in pairwise([0, *ends])]
 
-        table = _Table(segment, WORD_CHARACTERS)
+        table = _Table(segment, 64)
         for batch in batches:
-            found = []
-            for text in batch.column(1):
-                text = text.as_py()
-                words = _MARKED.findall(" " + text) if text else ()
-                found.append(b"".join((begin, *map(table.__getitem__, words), end)))
+            texts = (text.as_py() for text in batch.column(1))
+            words = (_MARKED.findall(" " + text) if text else () for text in texts)
+            found = [b"".join((begin, *ids, end)) for ids in table.look_up(words)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["doc_id", "ids"])
 
     return encode
@@ -88,18 +106,25 @@ def _decode(model):
         size = pieces.get_piece_size()
         control = np.array([pieces.is_control(i) for i in range(size)])
         marked = np.array([pieces.id_to_piece(i).startswith(MARK) for i in range(size)])
-        table = _Table(lambda ids: pieces.decode(np.frombuffer(ids, "<u4").tolist()), 4 * WORD_CHARACTERS)
+
+        def words(ids) -> list[bytes]:
+            ids = np.frombuffer(ids.as_py() or b"", "<u4")
+            ids = ids[~control[ids]]
+            cuts = (4 * np.flatnonzero(marked[ids])).tolist()
+            if not cuts or cuts[0]:
+                cuts.insert(0, 0)
+            packed = ids.tobytes()
+            return [packed[a:b] for a, b in pairwise([*cuts, len(packed)])]
+
+        def join(words: list[bytes]) -> list[str]:
+            ids = np.frombuffer(b"".join(words), "<u4").tolist()
+            ends = (np.cumsum(list(map(len, words)), dtype=np.int64) // 4).tolist()
+            return pieces.decode([ids[a:b] for a, b in pairwise([0, *ends])], num_threads=1)
+
+        table = _Table(join, 256)
         for batch in batches:
-            texts = []
-            for ids in batch.column(1):
-                ids = np.frombuffer(ids.as_py() or b"", "<u4")
-                ids = ids[~control[ids]]
-                cuts = (4 * np.flatnonzero(marked[ids])).tolist()
-                if not cuts or cuts[0]:
-                    cuts.insert(0, 0)
-                packed = ids.tobytes()
-                # the processor drops the mark at the start of what it decodes, which is right for the first word only
-                texts.append(" ".join([table[packed[a:b]] for a, b in zip(cuts, [*cuts[1:], len(packed)], strict=True)]))
+            # the processor drops the mark at the start of what it decodes, which is right for the first word only
+            texts = [" ".join(found) for found in table.look_up(map(words, batch.column(1)))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return decode

@@ -38,11 +38,13 @@ def test_ids_and_texts_equal_those_of_the_library(spark, model):
         assert found[i].text == library.decode(ids), repr(text)
 
 
-def test_a_full_table_starts_anew(spark, model, monkeypatch):
-    monkeypatch.setattr(sentencepieces, "TABLE_WORDS", 2)
-    table = sentencepieces._Table(len, 3)
-    assert [table[key] for key in ("a", "bb", "ccc", "dddd", "a")] == [1, 2, 3, 4, 1]
-    assert set(table) == {"ccc", "a"}
+def test_a_full_table_starts_anew(monkeypatch):
+    monkeypatch.setattr(sentencepieces, "TABLE_SIZE", 2)
+    monkeypatch.setattr(sentencepieces, "GROUP_WORDS", 3)
+    made = []
+    table = sentencepieces._Table(lambda keys: made.extend(keys) or [len(key) for key in keys], 3)
+    assert list(table.look_up([["a", "bb", "a"], [], ["a", "dddd", "a"], ["a"]])) == [[1, 2, 1], [], [1, 4, 1], [1]]
+    assert sorted(made) == ["a", "a", "bb", "dddd"]
 
 
 def test_rows_of_the_document_job(spark, odd):
