@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from podium.functions import round_half_even
 from podium.ml import assemble, importance_table, load_model, load_table, save_model, training_frame
+from podium.ml.boosting import stop_early
 from podium.ml.bundle import bundle_exists
 from podium.operators.metrics import regression_metrics
 from podium.operators.splits import hash_split
@@ -35,7 +36,8 @@ RANK_MODEL = "cycling_rank"
 SAME_YEAR_MODEL = "cycling_same_year"
 SEED = 42
 SAME_YEAR_TEST_SHARE = 0.2
-EARLY_STOP_TOL = 0.0
+# Rounds without a lower test error after which the same-year model stops.
+PATIENCE = 10
 
 
 def rank_regressor() -> GBTRegressor:
@@ -47,11 +49,10 @@ def rank_regressor() -> GBTRegressor:
 
 
 def same_year_regressor() -> GBTRegressor:
-    """At most 200 trees of depth 6, rate 0.1, 80% sampling, early stopping on the test rows."""
+    """200 trees of depth 6, rate 0.1, 80% of rows and of candidate features, seed 42; cut back after the fit."""
     return GBTRegressor(
         featuresCol="features", labelCol="Rank", maxIter=200, maxDepth=6, stepSize=0.1,
         subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=SEED,
-        validationIndicatorCol="is_validation", validationTol=EARLY_STOP_TOL, lossType="squared",
     )
 
 
@@ -184,33 +185,62 @@ def _same_year(spark: SparkSession, root: str) -> DataFrame:
     return feats.join(riders, ["race", "Year", "Rank"])
 
 
-def cycling_same_year_model(spark: SparkSession, root: str) -> DataFrame:
-    """Fit and save the same-year model with early stopping on a seeded 80/20 split; error per split."""
+def fit_same_year_model(spark: SparkSession, root: str, regressor: GBTRegressor | None = None, patience: int = PATIENCE) -> None:
+    """Fit on a seeded 80%, cut back to the round with the least test error, and save the model.
+
+    The bundle holds the scaler, the error after each round, the importances and the
+    error for each split.
+    """
     feats = hash_split(_same_year(spark, root), ["race", "Year", "Rank"], SAME_YEAR_TEST_SHARE, SEED)
     params = robust_scaler_params(feats.filter(F.col("split") == "train"), SAME_YEAR_FEATURES)
     scaled_cols = [f"{f}_scaled" for f in SAME_YEAR_FEATURES]
-    scaled = scale(feats, params, SAME_YEAR_FEATURES).withColumn("is_validation", F.col("split") == "test")
-    frame = training_frame(scaled, scaled_cols, "Rank", extra=["is_validation", "split"])
-    model = same_year_regressor().fit(frame)
-    save_model(spark, root, SAME_YEAR_MODEL, model, SAME_YEAR_FEATURES, {"scaler": params})
-    scored = model.transform(frame)
-    out = scored.groupBy("split").agg(
+    frame = training_frame(scale(feats, params, SAME_YEAR_FEATURES), scaled_cols, "Rank", extra=["split"])
+    train, test = (frame.filter(F.col("split") == split) for split in ("train", "test"))
+    model, curve = stop_early((regressor or same_year_regressor()).fit(train), train, test, patience)
+    out = model.transform(frame).groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg(F.abs(F.col("Rank") - F.col("prediction"))).alias("mae"),
         F.avg((F.col("Rank") - F.col("prediction")) ** 2).alias("mse"),
         F.sum((F.col("Rank") - F.col("prediction")) ** 2).alias("_sse"),
         (F.count(F.lit(1)) * F.var_pop("Rank")).alias("_sst"),
     )
-    return out.select(
+    metrics = out.select(
         "split", F.col("rows").cast("long"), "mae", "mse", F.sqrt("mse").alias("rmse"),
         F.when(F.col("_sst") != 0, F.lit(1.0) - F.col("_sse") / F.col("_sst")).alias("r2"),
     )
+    importance = importance_table(spark, SAME_YEAR_FEATURES, model.featureImportances.toArray().tolist())
+    save_model(spark, root, SAME_YEAR_MODEL, model, SAME_YEAR_FEATURES,
+               {"scaler": params, "curve": curve, "importance": importance, "metrics": metrics})
+    frame.unpersist()
+
+
+def _same_year_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table saved with the same-year model, which is fitted first when none is saved."""
+    if not bundle_exists(spark, root, SAME_YEAR_MODEL):
+        fit_same_year_model(spark, root)
+    return load_table(spark, root, SAME_YEAR_MODEL, name)
+
+
+def cycling_same_year_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit and save the same-year model with early stopping on a seeded 80/20 split; error per split."""
+    fit_same_year_model(spark, root)
+    return load_table(spark, root, SAME_YEAR_MODEL, "metrics")
+
+
+def cycling_same_year_training_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Train and test error of the same-year model after each boosting round, up to where fitting stops."""
+    return _same_year_table(spark, root, "curve")
+
+
+def cycling_same_year_importance(spark: SparkSession, root: str) -> DataFrame:
+    """The same-year model's importance of each of its five features, ranked."""
+    return _same_year_table(spark, root, "importance").select("feature", "importance", "position")
 
 
 def cycling_season_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Score the latest rider-years, training the same-year model first if none is saved."""
     if not bundle_exists(spark, root, SAME_YEAR_MODEL):
-        cycling_same_year_model(spark, root)
+        fit_same_year_model(spark, root)
     return score_season(spark, root)
 
 
