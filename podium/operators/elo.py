@@ -15,6 +15,7 @@ The number of sweeps grows with the matches of a team in a block, so blocks are
 where an average team has played ``team_matches``, or earlier where the busiest team
 has played ``task_rows``.  Neither sweeps nor tasks grow with the history then.  A
 block of up to ``task_rows`` matches is one group, which needs a single sweep.
+Separate pools of teams are separate groups.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from itertools import count
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from podium.session import ensure_checkpoint_dir
 
@@ -35,7 +37,7 @@ TEAM_MATCHES = 400
 
 log = logging.getLogger(__name__)
 
-_RATED = "match_id long, at_home boolean, at_away boolean, home_pre double, away_pre double, gain double, change double"
+_RATED = "match_id {}, at_home boolean, at_away boolean, home_pre double, away_pre double, gain double, change double"
 
 
 def _replay(k: float):
@@ -70,7 +72,8 @@ def _replay(k: float):
 def _rate_block(games: DataFrame, ratings: DataFrame, groups: int, k: float, start: float, tol: float, folder: str) -> DataFrame:
     """match_id, home_pre, away_pre and gain of every match of one block."""
     spark = games.sparkSession
-    group = lambda team: F.pmod(F.xxhash64(team), F.lit(groups))
+    columns = _RATED.format(games.schema["match_id"].dataType.simpleString())
+    group = lambda team: F.xxhash64("pool", F.pmod(F.xxhash64(team), F.lit(groups)))
     dealt = games.withColumn("group", F.explode(F.array_distinct(F.array(group("home_team"), group("away_team")))))
     dealt = dealt.withColumns({"at_home": F.col("group") == group("home_team"), "at_away": F.col("group") == group("away_team")})
     seats = dealt.select("group", F.explode(F.array("home_team", "away_team")).alias("team")).distinct()
@@ -84,9 +87,9 @@ def _rate_block(games: DataFrame, ratings: DataFrame, groups: int, k: float, sta
         else:
             ready = dealt.join(known, "match_id")
         path = f"{folder}/{sweep}"
-        rated = ready.groupBy("group").cogroup(seats.groupBy("group")).applyInPandas(_replay(k), _RATED)
+        rated = ready.groupBy("group").cogroup(seats.groupBy("group")).applyInPandas(_replay(k), columns)
         rated.write.parquet(path)
-        rated = spark.read.schema(_RATED).parquet(path)
+        rated = spark.read.schema(columns).parquet(path)
         own = lambda side, name: F.max(F.when(F.col(f"at_{side}"), F.col(name))).alias(name)
         known = rated.groupBy("match_id").agg(own("home", "home_pre"), own("away", "away_pre"))
         if groups == 1:
@@ -110,11 +113,15 @@ def elo_sweeps(
 
     ``matches`` has match_id (unique), date, home_team, away_team, ``s_home`` (1,
     0.5 or 0 from the home side; null for a row that must not update) and
-    ``weight``.  Order is (date, match_id); rows without a date come first.  A row
+    ``weight``.  ``date`` may also be a whole number that grows with time.  Order is
+    (date, match_id); rows without a date come first.  A row
     updates when ``s_home`` is set and the teams differ; home gains
     ``k * weight * (s_home - E)`` and away loses it.  ``initial`` (team, rating)
     gives start ratings other than ``start``.
 
+    A column ``pool`` names the pool of each match.  Pools have no team in common (so
+    a player rated on two surfaces needs two names) and are replayed side by side.
+
     Returns team, match_id, side, date, upd, pre, post.
     """
     spark = matches.sparkSession
@@ -124,10 +131,13 @@ def elo_sweeps(
         df.write.parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
+    if "pool" not in matches.columns:
+        matches = matches.withColumn("pool", F.lit(""))
+    day = F.unix_date("date") if matches.schema["date"].dataType == DateType() else F.col("date").cast("long")
     counts = F.col("s_home").isNotNull() & (F.col("home_team") != F.col("away_team"))
     games = stored(
         matches.select(
-            "match_id", "date", F.coalesce(F.unix_date("date"), F.lit(-(1 << 30))).alias("day"), "home_team", "away_team",
+            "match_id", "pool", "date", F.coalesce(day, F.lit(-(1 << 30))).alias("day"), "home_team", "away_team",
             F.col("s_home").cast("double"), F.col("weight").cast("double"), F.coalesce(counts, F.lit(False)).alias("counts"),
         ),
         "games",

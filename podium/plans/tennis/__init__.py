@@ -19,6 +19,7 @@ from podium.plans.tennis.jobs import (
     tennis_season_counts,
     tennis_stratified_folds,
     tennis_stratified_split,
+    tennis_surface_elo,
 )
 
 __all__ = [
@@ -35,4 +36,5 @@ __all__ = [
     "tennis_season_counts",
     "tennis_stratified_folds",
     "tennis_stratified_split",
+    "tennis_surface_elo",
 ]

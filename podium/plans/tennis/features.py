@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from podium.operators.elo import elo_sweeps, match_ratings
 from podium.operators.records import one_per_key
 from podium.sources.schemas import SERVE_STATS
 
 EVENT = "Westbury"
 MATCH_KEY = ["tourney_id", "match_num"]
+SURFACE_ELO_K = 32.0
 
 # Round names of a main draw and their ordinal, earliest round first.
 ROUND_ORDER = {"R128": 1, "R64": 2, "R32": 3, "R16": 4, "QF": 5, "SF": 6, "F": 7}
@@ -183,3 +185,24 @@ def request_features(requests: DataFrame) -> DataFrame:
             F.coalesce(F.col(f"{p}.bp_conv"), F.lit(float(d["bp_conv"]))).alias(f"{s}_bp_conv"),
         ]
     return comparisons(requests.select(*cols))
+
+
+def surface_ratings(matches: DataFrame, k: float = SURFACE_ELO_K) -> DataFrame:
+    """Elo ratings of both players on the match's surface, from before each match.
+
+    A player has one rating for each surface, and matches on other surfaces don't
+    touch it.  A match without a surface has none and changes none.
+    """
+    one = one_per_key(matches, MATCH_KEY)
+    # texts in this order are matches in order: no sign sorts before the separator
+    one = one.withColumn("match_id", F.concat("tourney_id", F.lit("\0"), F.lpad(F.col("match_num").cast("string"), 10, "0")))
+    player = lambda who: F.concat("surface", F.lit("\0"), F.col(f"{who}_id").cast("string"))
+    games = one.filter(F.col("surface").isNotNull()).select(
+        "match_id", F.col("tourney_date").alias("date"), F.col("surface").alias("pool"),
+        player("winner").alias("home_team"), player("loser").alias("away_team"),
+        F.lit(1.0).alias("s_home"), F.lit(1.0).alias("weight"),
+    )
+    ratings = match_ratings(elo_sweeps(games, k=k))
+    return one.join(ratings, "match_id", "left").select(
+        *MATCH_KEY, "surface", F.col("home_elo").alias("winner_elo"), F.col("away_elo").alias("loser_elo")
+    )

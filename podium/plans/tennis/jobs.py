@@ -17,6 +17,7 @@ from podium.plans.tennis.features import (
     match_key,
     mirrored_pairs,
     request_features,
+    surface_ratings,
     tourney_day,
 )
 from podium.session import dataset_key, work_dir
@@ -185,6 +186,11 @@ def tennis_player_profiles(spark: SparkSession, root: str) -> DataFrame:
     return player_profiles(tables.tennis_matches(spark, root))
 
 
+def tennis_surface_elo(spark: SparkSession, root: str) -> DataFrame:
+    """Pre-match Elo ratings of both players on the match's surface, over the whole history."""
+    return surface_ratings(tables.tennis_matches(spark, root))
+
+
 def tennis_request_features(spark: SparkSession, root: str) -> DataFrame:
     """Head-to-head forecast requests as model feature rows with the scoring defaults."""
     return request_features(tables.matchup_requests(spark, root))
