@@ -34,12 +34,16 @@ def bundle_path(spark: SparkSession, root: str, name: str) -> str:
     return path
 
 
-def save_model(spark: SparkSession, root: str, name: str, model: MLWritable, features: list[str],
+def save_model(spark: SparkSession, root: str, name: str, model: MLWritable | None, features: list[str],
                tables: dict[str, DataFrame] | None = None, more_models: dict[str, MLWritable] | None = None) -> str:
-    """Write models, ordered feature list and companion tables to a new folder, then make it the current bundle."""
+    """Write models, ordered feature list and companion tables to a new folder, then make it the current bundle.
+
+    A model that consists of tables only is given as None.
+    """
     def write(path: str) -> None:
         for key, part in {"model": model, **(more_models or {})}.items():
-            part.write().save(f"{path}/{key}")
+            if part is not None:
+                part.write().save(f"{path}/{key}")
         feats = spark.createDataFrame([(i, f) for i, f in enumerate(features)], "position int, feature string")
         feats.coalesce(1).write.parquet(f"{path}/features")
         for key, df in (tables or {}).items():
