@@ -36,6 +36,7 @@ SQL_FILES: dict[str, tuple[str, str]] = {
     "football_margin_table": ("podium.plans.football", "margin_table.sql"),
     "football_first_seen_codes": ("podium.plans.football", "first_seen_codes.sql"),
     "football_margin_requests": ("podium.plans.football", "margin_requests.sql"),
+    "football_head_to_head": ("podium.plans.football", "head_to_head.sql"),
     "football_ingest": ("podium.plans.football", "ingest.sql"),
     "football_recent_form": ("podium.plans.football", "recent_form.sql"),
 }

@@ -12,6 +12,7 @@ from podium.plans.football.jobs import (
     football_elo_history,
     football_elo_leaderboard,
     football_first_seen_codes,
+    football_head_to_head,
     football_ingest,
     football_margin_requests,
     football_margin_table,
@@ -29,6 +30,7 @@ __all__ = [
     "football_elo_history",
     "football_elo_leaderboard",
     "football_first_seen_codes",
+    "football_head_to_head",
     "football_ingest",
     "football_margin_requests",
     "football_margin_table",

@@ -92,6 +92,43 @@ def recent_form(matches: DataFrame, n: int = FORM_MATCHES) -> DataFrame:
     return football_form(matches, n)
 
 
+def head_to_head(matches: DataFrame) -> DataFrame:
+    """Earlier played meetings of the two teams of every match, seen from its home team.
+
+    Running sums go month by month and then match by match within a month, so a pair
+    that meets very often is spread over many tasks.
+    """
+    pair = ["_low", "_high", "_month"]
+    turned = F.when(F.col("home_team") <= F.col("away_team"), F.lit(1)).otherwise(F.lit(-1))
+    counts = is_played() & (F.col("home_team") != F.col("away_team"))
+    ahead = F.when(counts, turned * (F.col("home_score") - F.col("away_score")).cast("long"))
+    rows = matches.select(
+        "match_id", "date", turned.alias("_turned"), ahead.alias("_ahead"),
+        F.least("home_team", "away_team").alias("_low"), F.greatest("home_team", "away_team").alias("_high"),
+        F.trunc("date", "month").alias("_month"),
+    )
+    # for the team that sorts first: meetings, won, lost, goals ahead
+    sums = {
+        "_n": F.count("_ahead"), "_won": F.count_if(F.col("_ahead") > 0), "_lost": F.count_if(F.col("_ahead") < 0),
+        "_diff": F.sum("_ahead"),
+    }
+    months = rows.groupBy(pair).agg(*(total.alias(name) for name, total in sums.items()))
+    before = Window.partitionBy("_low", "_high").orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    months = months.select(*pair, *(F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"{name}_before") for name in sums))
+    within = Window.partitionBy(pair).orderBy("date", "match_id").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.select("match_id", "_turned", *pair, *(F.coalesce(total.over(within), F.lit(0)).alias(name) for name, total in sums.items()))
+    total = {name: F.col(name) + F.col(f"{name}_before") for name in sums}
+    won, lost = total["_won"], total["_lost"]
+    return rows.join(months, pair).select(
+        "match_id",
+        total["_n"].alias("meetings"),
+        F.when(F.col("_turned") > 0, won).otherwise(lost).alias("home_wins"),
+        (total["_n"] - won - lost).alias("draws"),
+        F.when(F.col("_turned") > 0, lost).otherwise(won).alias("away_wins"),
+        (F.col("_turned") * total["_diff"]).alias("goal_diff"),
+    )
+
+
 def split_column(date_col: Column, played: Column, test_from: dt.date = TEST_FROM) -> Column:
     return (
         F.when(~played, F.lit("upcoming"))
@@ -155,6 +192,7 @@ __all__ = [
     "elo_leaderboard",
     "elo_sides",
     "final_ratings",
+    "head_to_head",
     "outcome_features",
     "recent_form",
 ]

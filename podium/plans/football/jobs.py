@@ -17,6 +17,7 @@ from podium.plans.football.features import (
     elo_history,
     elo_leaderboard,
     elo_sides,
+    head_to_head,
     is_played,
     outcome_features,
     recent_form,
@@ -102,6 +103,11 @@ def football_recent_form(spark: SparkSession, root: str) -> DataFrame:
     return recent_form(_aliased(spark, root))
 
 
+def football_head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    """The record of all earlier meetings of its two teams, for every match."""
+    return head_to_head(_aliased(spark, root))
+
+
 def football_outcome_features(spark: SparkSession, root: str) -> DataFrame:
     """Model-ready row per match: Elo, form, flags, outcome label and split."""
     return outcome_features(_aliased(spark, root), elo_sides_table(spark, root))

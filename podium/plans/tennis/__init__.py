@@ -15,6 +15,7 @@ from podium.plans.tennis.jobs import (
     tennis_mirrored_pairs,
     tennis_player_profiles,
     tennis_rank_ratio_auc,
+    tennis_request_enrichment,
     tennis_request_features,
     tennis_season_counts,
     tennis_stratified_folds,
@@ -32,6 +33,7 @@ __all__ = [
     "tennis_mirrored_pairs",
     "tennis_player_profiles",
     "tennis_rank_ratio_auc",
+    "tennis_request_enrichment",
     "tennis_request_features",
     "tennis_season_counts",
     "tennis_stratified_folds",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from podium.functions import clean_name
 from podium.operators.elo import elo_sweeps, match_ratings
 from podium.operators.records import one_per_key
 from podium.sources.schemas import SERVE_STATS
@@ -12,6 +13,9 @@ from podium.sources.schemas import SERVE_STATS
 EVENT = "Westbury"
 MATCH_KEY = ["tourney_id", "match_num"]
 SURFACE_ELO_K = 32.0
+# Attributes that a match states for each player, and rates computed from statistics.
+KNOWN = ["rank", "rank_points", "ht", "hand", "ioc"]
+RATES = ["serve_win_pct", "bp_conv"]
 
 # Round names of a main draw and their ordinal, earliest round first.
 ROUND_ORDER = {"R128": 1, "R64": 2, "R32": 3, "R16": 4, "QF": 5, "SF": 6, "F": 7}
@@ -187,6 +191,41 @@ def request_features(requests: DataFrame) -> DataFrame:
     return comparisons(requests.select(*cols))
 
 
+def player_attributes(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Who last bore each name (name_key, player_id), and the last known attributes of each player.
+
+    Names are compared trimmed and in lower case.  Each attribute is the latest that
+    isn't null, whatever the others were then.  In one match the winner counts as later.
+    """
+    order = ["tourney_date", "tourney_id", "match_num"]
+    side = lambda who, won: F.struct(
+        clean_name(f"{who}_name").alias("name_key"), F.col(f"{who}_id").alias("player_id"), F.struct(*order, F.lit(won)).alias("at"),
+        *(F.col(f"{who}_{name}").alias(name) for name in KNOWN),
+    )
+    sides = one_per_key(matches, MATCH_KEY).select(F.inline(F.array(side("winner", 1), side("loser", 0))))
+    names = sides.groupBy("name_key").agg(F.max_by("player_id", "at").alias("player_id"))
+    last = (F.max_by(name, F.when(F.col(name).isNotNull(), F.col("at"))).alias(name) for name in KNOWN)
+    return names, sides.groupBy("player_id").agg(*last)
+
+
+def enriched_requests(requests: DataFrame, matches: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One row for each side of a request; what it leaves open comes from the player's history.
+
+    ``profiles`` has player_id, serve_win_pct and bp_conv.  Unknown players keep what was
+    given, and nothing is filled with defaults.
+    """
+    names, known = player_attributes(matches)
+    known = known.join(profiles.select("player_id", *RATES), "player_id", "left")
+    asked = requests.select("request_id", F.explode(F.array(*(
+        F.struct(F.lit(side).alias("side"), *(F.col(f"player_{side}.{name}").alias(f"_{name}") for name in ["name", *KNOWN, *RATES]))
+        for side in ("a", "b")
+    ))).alias("of")).select("request_id", "of.*")
+    found = asked.withColumn("name_key", clean_name("_name")).join(names, "name_key", "left").join(known, "player_id", "left")
+    numbers = {"rank", "rank_points", "ht", *RATES}
+    filled = (F.coalesce(F.col(f"_{name}").cast("double" if name in numbers else "string"), name).alias(name) for name in [*KNOWN, *RATES])
+    return found.select("request_id", "side", F.col("_name").alias("name"), "player_id", *filled)
+
+
 def surface_ratings(matches: DataFrame, k: float = SURFACE_ELO_K) -> DataFrame:
     """Elo ratings of both players on the match's surface, from before each match.
 

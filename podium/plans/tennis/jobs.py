@@ -12,6 +12,7 @@ from podium.operators.splits import hash_folds, hash_split
 from podium.plans.tennis.features import (
     EVENT,
     MATCH_KEY,
+    enriched_requests,
     main_draw,
     match_features,
     match_key,
@@ -191,6 +192,12 @@ def tennis_surface_elo(spark: SparkSession, root: str) -> DataFrame:
     return surface_ratings(tables.tennis_matches(spark, root))
 
 
+def tennis_request_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    """Both players of every forecast request, with missing attributes taken from the match history."""
+    matches = tables.tennis_matches(spark, root)
+    return enriched_requests(tables.matchup_requests(spark, root), matches, player_profiles(matches))
+
+
 def tennis_request_features(spark: SparkSession, root: str) -> DataFrame:
     """Head-to-head forecast requests as model feature rows with the scoring defaults."""
     return request_features(tables.matchup_requests(spark, root))
