@@ -31,9 +31,12 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    found = contamination(docs, spark.read.parquet(f"{root}/benchmark.parquet")).where("size(hits) > 0")
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold a passage of a benchmark item, those without doc_id too."""
+    # equal rows share this key, and hold the same passages
+    key = F.xxhash64(docs["doc_id"], docs["text"])
+    found = contamination(docs.select(key.alias("doc_id"), "text"), spark.read.parquet(f"{root}/benchmark.parquet"))
+    found = found.where("size(hits) > 0").select("doc_id")
+    return docs.join(found, key == found["doc_id"], "left_anti")
 
 
 def masked_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
