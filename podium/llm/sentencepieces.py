@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 MARK = "▁"
 _MARKED = re.compile(f"[ {MARK}]+[^ {MARK}]*")
 #: Words, or characters if these are more, that a task's table holds before it starts anew.
-TABLE_SIZE = 1 << 20
+TABLE_SIZE = 1 << 19
 #: Words that are looked up at a time.
 GROUP_WORDS = 1 << 17
 
