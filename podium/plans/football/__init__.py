@@ -20,6 +20,7 @@ from podium.plans.football.jobs import (
     football_outcome_features,
     football_rating_baseline,
     football_recent_form,
+    football_result_versions,
     football_split_summary,
     football_tournament_codes,
 )
@@ -38,6 +39,7 @@ __all__ = [
     "football_outcome_features",
     "football_rating_baseline",
     "football_recent_form",
+    "football_result_versions",
     "football_split_summary",
     "football_tournament_codes",
 ]

@@ -38,6 +38,26 @@ def current_matches(results: DataFrame) -> DataFrame:
     return latest_records(results, "match_id", "recorded_at")
 
 
+def record_versions(results: DataFrame) -> DataFrame:
+    """Every version of each match record, with the time it was the known one.
+
+    A record that changes nothing but recorded_at opens no version.  ``known_until`` is
+    null for the current one.  A match has a few records, so its window stays small.
+    """
+    values = [c for c in results.columns if c not in ("match_id", "recorded_at")]
+    match = Window.partitionBy("match_id").orderBy("recorded_at")
+    records = results.dropDuplicates(["match_id", "recorded_at"]).withColumn("_values", F.struct(*values))
+    records = records.withColumn("_before", F.lag(F.struct("_values")).over(match))
+    opened = records.filter(F.col("_before").isNull() | ~F.col("_values").eqNullSafe(F.col("_before._values")))
+    return opened.select(
+        "match_id",
+        F.row_number().over(match).cast("int").alias("version"),
+        F.col("recorded_at").alias("known_from"),
+        F.lead("recorded_at").over(match).alias("known_until"),
+        *values,
+    )
+
+
 def aliased_matches(results: DataFrame, aliases: DataFrame) -> DataFrame:
     """Current matches with historic team names replaced by current ones."""
     return canonical_names(current_matches(results), aliases, ["home_team", "away_team"])
@@ -195,4 +215,5 @@ __all__ = [
     "head_to_head",
     "outcome_features",
     "recent_form",
+    "record_versions",
 ]

@@ -21,6 +21,7 @@ from podium.plans.football.features import (
     is_played,
     outcome_features,
     recent_form,
+    record_versions,
 )
 from podium.session import dataset_key, work_dir
 from podium.sources import tables
@@ -88,6 +89,11 @@ def football_ingest(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/matches")
 
 
+def football_result_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each match record as delivered, to rebuild the data behind an earlier forecast."""
+    return record_versions(tables.football_results(spark, root))
+
+
 def football_elo_history(spark: SparkSession, root: str) -> DataFrame:
     """Pre-match Elo of both teams for every current match, replayed over one pool."""
     return elo_history(_aliased(spark, root), elo_sides_table(spark, root))
