@@ -91,4 +91,5 @@ def mixture(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), limit:
 
 def document_mixture(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a 1:2:3 mix of all sources takes."""
-    return mixture(spark.read.parquet(f"{root}/documents.parquet")).drop("document")
+    found = mixture(spark.read.parquet(f"{root}/documents.parquet"))
+    return found.select("doc_id", "size", "source_size", "target", "taken", "copies")

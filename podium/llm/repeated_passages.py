@@ -30,6 +30,7 @@ from podium.llm.storage import stored
 MINIMISER = 5
 #: A minimiser counts as frequent if it has at least 1 in FREQUENT strings, so there are at most as many of them.
 FREQUENT = 20_000
+_WORD_NUMBER = (1 << 32) - 1
 
 
 def _runs(text: words.Texts, size: int):
@@ -65,15 +66,16 @@ def _frequent(size: int):
 
 
 def _index(size: int, frequent):
-    """Minimiser and place of all strings whose minimiser isn't frequent."""
+    """Minimiser and place of all strings whose minimiser isn't frequent; the version is in the upper half of start."""
 
     def index(batches):
         for text in words.texts(batches):
             keys, documents, starts, counts, found = _runs(text, size)
             rare = ~np.isin(keys, frequent.value)
             documents = documents[rare]
-            columns = [keys[rare], text.rows.column(0).to_numpy()[documents], starts[rare] - found.first[documents], counts[rare]]
-            types = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+            ids, versions = (text.rows.column(i).to_numpy()[documents] for i in (0, 2))
+            columns = [keys[rare], ids, (versions << 32) + starts[rare] - found.first[documents], counts[rare]]
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.int32()]
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types, strict=True)], ["key", "doc", "start", "n"])
 
     return index
@@ -109,8 +111,9 @@ def _packed(size: int):
                     keys.append(place["key"])
                     documents.append(document.as_py())
                     starts.append(place["start"])
-                    strings.append(b" ".join(parts[place["start"] : place["start"] + place["n"] + size - 1]))
-            columns = [pa.array(keys, pa.int64()), pa.array(documents, pa.int64()), pa.array(starts, pa.int32()), pa.array(strings, pa.binary())]
+                    first = place["start"] & _WORD_NUMBER
+                    strings.append(b" ".join(parts[first : first + place["n"] + size - 1]))
+            columns = [pa.array(keys, pa.int64()), pa.array(documents, pa.int64()), pa.array(starts, pa.int64()), pa.array(strings, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["key", "doc", "start", "words"])
 
     return packed
@@ -148,7 +151,7 @@ def _later(size: int):
                         places.append(i)
                     else:
                         seen.add(window)
-            yield pa.RecordBatch.from_arrays([pa.array(documents, pa.int64()), pa.array(places, pa.int32())], ["doc", "start"])
+            yield pa.RecordBatch.from_arrays([pa.array(documents, pa.int64()), pa.array(places, pa.int64())], ["doc", "start"])
 
     return later
 
@@ -159,7 +162,8 @@ def _single(size: int, frequent):
     def single(batches):
         for text in words.texts(batches):
             keys, documents, starts, counts, found = _runs(text, size)
-            ids, digests, owners, places = text.rows.column(0).to_pylist(), [], [], []
+            ids, versions = (text.rows.column(i).to_pylist() for i in (0, 2))
+            digests, owners, places = [], [], []
             known, parts = -1, []
             for i in np.flatnonzero(np.isin(keys, frequent.value)).tolist():
                 document, count = int(documents[i]), int(counts[i])
@@ -168,11 +172,11 @@ def _single(size: int, frequent):
                 first = int(starts[i] - found.first[document])
                 for start in range(first, first + count):
                     digests.append(hashlib.blake2b(b" ".join(parts[start : start + size]), digest_size=16).digest())
-                    places.append(start)
+                    places.append((versions[document] << 32) + start)
                 owners += [ids[document]] * count
             halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(halves[:, 0]), pa.array(halves[:, 1]), pa.array(owners, pa.int64()), pa.array(places, pa.int32())], ["high", "low", "doc", "start"]
+                [pa.array(halves[:, 0]), pa.array(halves[:, 1]), pa.array(owners, pa.int64()), pa.array(places, pa.int64())], ["high", "low", "doc", "start"]
             )
 
     return single
@@ -185,6 +189,7 @@ def _remove(size: int):
             for text, starts in zip(batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 parts = (text or b"").split()
                 if starts:
+                    starts = np.bitwise_and(starts, _WORD_NUMBER)
                     change = np.zeros(len(parts) + 1, np.int64)
                     np.add.at(change, starts, 1)
                     np.add.at(change, np.add(starts, size), -1)
@@ -201,12 +206,28 @@ def _remove(size: int):
     return remove
 
 
+def _versions(named: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add ``version``, which tells texts with one doc_id apart; also the table with one row for each text.
+
+    It is 0 where the doc_id is unique, and otherwise 31 bits of the text's hash.
+    """
+    shared = named.groupBy("doc_id").count().where("count > 1")
+    if shared.isEmpty():
+        named = named.withColumn("version", F.lit(0).cast("long"))
+        return named, named
+    digest = F.shiftrightunsigned(F.xxhash64("text"), 33)
+    named = named.join(shared, "doc_id", "left").select("doc_id", "text", F.when(F.col("count") > 1, digest).otherwise(0).alias("version"))
+    return named, named.dropDuplicates(["doc_id", "version"])
+
+
 def without_repeats(documents: DataFrame, size: int = 20) -> DataFrame:
     """Remove each word that lies in a repeated window of ``size`` words.
 
-    Takes doc_id, which must be unique, and text.  A window is repeated if its
-    words, unchanged, also start in a document with a smaller doc_id or earlier
-    in the same one; windows are judged on the input, not on what is left.
+    Takes doc_id and text.  A window is repeated if its words, unchanged, also start
+    in a document with a smaller doc_id or earlier in the same one; windows are
+    judged on the input, not on what is left.  Rows equal in both columns are one
+    document and lose the same words; of different texts with one doc_id, one counts
+    as the earlier.
     Returns one row for each row with doc_id, n_words, n_removed and text, the
     words left, joined by one space.  A null text has no words; a document
     shorter than a window keeps all of its words, and so does one without doc_id.
@@ -216,26 +237,28 @@ def without_repeats(documents: DataFrame, size: int = 20) -> DataFrame:
     if documents.schema["doc_id"].dataType != LongType():
         # a cast that changes nothing would keep Spark from sending the texts once for both joins
         documents = documents.withColumn("doc_id", F.col("doc_id").cast("long"))
-    named = documents.where("doc_id is not null")
-    counts = named.mapInArrow(_frequent(size), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    named, texts = _versions(documents.where("doc_id is not null"))
+    counts = texts.mapInArrow(_frequent(size), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     rows = counts.where(F.col("key").isNull()).collect()
     total = rows[0].n if rows else 0
     frequent = [row.key for row in counts.where(F.col("key").isNotNull() & (F.col("n") * FREQUENT >= total) & (F.col("n") > 9)).collect()]
     frequent = spark.sparkContext.broadcast(np.array(frequent, np.int64))
 
-    index = named.mapInArrow(_index(size, frequent), "key long, doc long, start int, n int")
+    index = texts.mapInArrow(_index(size, frequent), "key long, doc long, start long, n int")
     met = index.repartition("key").sortWithinPartitions("key").mapInArrow(_met, index.schema)
-    places = met.groupBy("doc").agg(F.collect_list(F.struct("key", "start", "n")).alias("places"))
-    asked = named.join(places, F.col("doc_id") == F.col("doc")).select("doc_id", "text", "places")
-    strings = asked.mapInArrow(_packed(size), "key long, doc long, start int, words binary")
-    rare = strings.repartition("key").sortWithinPartitions("key", "doc", "start").mapInArrow(_later(size), "doc long, start int")
-
-    single = named.mapInArrow(_single(size, frequent), "high long, low long, doc long, start int")
+    version = F.shiftright("start", 32).alias("of")
+    same = (F.col("doc_id") == F.col("doc")) & (F.col("version") == F.col("of"))
+    places = met.groupBy("doc", version).agg(F.collect_list(F.struct("key", "start", "n")).alias("places"))
+    asked = texts.join(places, same).select("doc_id", "text", "places")
+    strings = asked.mapInArrow(_packed(size), "key long, doc long, start long, words binary")
+    rare = strings.repartition("key").sortWithinPartitions("key", "doc", "start").mapInArrow(_later(size), "doc long, start long")
+
+    single = texts.mapInArrow(_single(size, frequent), "high long, low long, doc long, start long")
     first = single.groupBy("high", "low").agg(F.min(F.struct("doc", "start")).alias("first"))
     common = stored(single.join(first, ["high", "low"]).where(F.struct("doc", "start") > F.col("first")).select("doc", "start"))
-    repeated = rare.unionByName(common).groupBy("doc").agg(F.collect_list("start").alias("starts"))
-    found = named.join(repeated, F.col("doc_id") == F.col("doc"), "left").select("doc_id", "text", "starts")
-    nameless = documents.where("doc_id is null").withColumn("starts", F.lit(None).cast("array<int>"))
+    repeated = rare.unionByName(common).groupBy("doc", version).agg(F.collect_list("start").alias("starts"))
+    found = named.join(repeated, same, "left").select("doc_id", "text", "starts")
+    nameless = documents.where("doc_id is null").withColumn("starts", F.lit(None).cast("array<long>"))
     return found.unionByName(nameless).mapInArrow(_remove(size), "doc_id long, n_words long, n_removed long, text string")
 
 

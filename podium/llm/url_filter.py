@@ -129,4 +129,4 @@ def filter_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block the URL of every page."""
-    return filter_urls(spark.read.parquet(f"{root}/pages.parquet")).drop("url")
+    return filter_urls(spark.read.parquet(f"{root}/pages.parquet")).select("page_id", "host", "path", "rule", "verdict", "score")
