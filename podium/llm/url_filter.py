@@ -4,7 +4,7 @@ Two character models, one of URLs that the rules allow and one of those they
 block, give the probability of each character after the last four, three, two,
 one and no characters, each order smoothed by the next shorter one.  A URL's score
 is the difference of its mean log-likelihoods.  The threshold is the one that
-separates a held-out fifth of the ruled URLs best.
+separates a held-out fifth of the ruled URLs best.  That fifth then joins the models.
 """
 
 from __future__ import annotations
@@ -46,6 +46,18 @@ def _count(batches):
     yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[0, slots]), pa.array(counts[1, slots])], ["slot", "blocked", "allowed"])
 
 
+def _fit(known: DataFrame) -> list[tuple[np.ndarray, float]]:
+    """Counts of character runs and the number of characters, of blocked and of allowed URLs."""
+    counted = known.mapInArrow(_count, "slot long, blocked long, allowed long")
+    table = counted.groupBy("slot").agg(F.sum("blocked").alias("blocked"), F.sum("allowed").alias("allowed")).toArrow()
+    models = []
+    for side in ("blocked", "allowed"):
+        counts = np.zeros(1 << SLOT_BITS)
+        counts[table["slot"].to_numpy()] = table[side].to_numpy()
+        models.append((counts, counts.sum() / ORDER))
+    return models
+
+
 def _score(broadcast):
     def score(batches):
         for text in words.texts(batches, "url"):
@@ -102,13 +114,7 @@ def filter_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
 
     known = ruled.where("says is not null").select("url", (F.col("says") == "allow").alias("allowed"))
     held_out = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
-    counted = known.where(~held_out).mapInArrow(_count, "slot long, blocked long, allowed long")
-    table = counted.groupBy("slot").agg(F.sum("blocked").alias("blocked"), F.sum("allowed").alias("allowed")).toArrow()
-    models = []
-    for side in ("blocked", "allowed"):
-        counts = np.zeros(1 << SLOT_BITS)
-        counts[table["slot"].to_numpy()] = table[side].to_numpy()
-        models.append((counts, counts.sum() / ORDER))
+    models = _fit(known.where(~held_out))
     model = spark.sparkContext.broadcast(models)
 
     threshold = float("-inf")
@@ -122,6 +128,8 @@ def filter_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
         best = int(lost.argmin())
         # halfway to the next lower score, so that URLs a little less typical than the known ones pass
         threshold = float(scores[max(0, best - 1) : best + 1].mean())
+        rest = _fit(known.where(held_out))
+        model = spark.sparkContext.broadcast([(a + b, m + n) for (a, m), (b, n) in zip(models, rest, strict=True)])
     judged = ruled.mapInArrow(_score(model), "page_id long, url string, host string, path string, rule string, says string, score double")
     verdict = F.coalesce("says", F.when(F.col("score") >= threshold, "allow").otherwise("block"))
     return judged.withColumn("verdict", verdict).drop("says")
