@@ -11,7 +11,8 @@ text, and only strings that meet another one are packed and sent.
 A minimiser with a notable share of all strings, such as one in a line that many
 pages have, would make a bucket that only one task can read.  The windows of
 these few minimisers are dealt out singly: their first places come from an
-aggregate, and a join finds all later ones.
+aggregate, and a join finds all later ones.  A window with a notable share of these
+is dealt to several tasks, each with its first place.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from podium.llm.storage import stored
 MINIMISER = 5
 #: A minimiser counts as frequent if it has at least 1 in FREQUENT strings, so there are at most as many of them.
 FREQUENT = 20_000
+#: A window that is dealt out singly is split into PARTS if it has at least 1 in SPLIT places.
+SPLIT, PARTS = 1_000, 64
 _WORD_NUMBER = (1 << 32) - 1
 
 
@@ -254,8 +257,16 @@ def without_repeats(documents: DataFrame, size: int = 20) -> DataFrame:
     rare = strings.repartition("key").sortWithinPartitions("key", "doc", "start").mapInArrow(_later(size), "doc long, start long")
 
     single = texts.mapInArrow(_single(size, frequent), "high long, low long, doc long, start long")
-    first = single.groupBy("high", "low").agg(F.min(F.struct("doc", "start")).alias("first"))
-    common = stored(single.join(first, ["high", "low"]).where(F.struct("doc", "start") > F.col("first")).select("doc", "start"))
+    first = single.groupBy("high", "low").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n"))
+    first = stored(first.where("n > 1"))
+    often = F.col("n") * SPLIT >= F.lit(first.agg(F.sum("n")).first()[0] or 0)
+    # at most SPLIT rows
+    split = F.broadcast(first.where(often).select("high", "low", F.lit(True).alias("split")))
+    part = F.when(F.col("split"), F.pmod(F.xxhash64("doc", "start"), F.lit(PARTS))).otherwise(0)
+    parts = F.when(often, F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))).otherwise(F.array(F.lit(0).cast("long")))
+    dealt = single.join(split, ["high", "low"], "left").withColumn("part", part)
+    owned = first.select("high", "low", "first", F.explode(parts).alias("part"))
+    common = stored(dealt.join(owned, ["high", "low", "part"]).where(F.struct("doc", "start") > F.col("first")).select("doc", "start"))
     repeated = rare.unionByName(common).groupBy("doc", version).agg(F.collect_list("start").alias("starts"))
     found = named.join(repeated, same, "left").select("doc_id", "text", "starts")
     nameless = documents.where("doc_id is null").withColumn("starts", F.lit(None).cast("array<long>"))
