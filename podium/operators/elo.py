@@ -47,16 +47,16 @@ def _replay(k: float):
         known_home, known_away = (games[f"{side}_pre"].astype(float) for side in ("home", "away"))
         # a missing rating of an opponent elsewhere is the one followed here
         given_home, given_away = known_home.mask(games["at_home"]), known_away.mask(games["at_away"])
-        columns = games["home_team"], games["away_team"], games["s_home"], k * games["weight"], games["counts"], given_home, given_away
+        columns = games["home_team"], games["away_team"], games["s_home"], k * games["weight"], games["bonus"], games["counts"], given_home, given_away
         rated = []
-        for home, away, score, step, counts, home_pre, away_pre in zip(*(column.tolist() for column in columns), strict=True):
+        for home, away, score, step, bonus, counts, home_pre, away_pre in zip(*(column.tolist() for column in columns), strict=True):
             if home_pre != home_pre:
                 home_pre = rating[home]
             if away_pre != away_pre:
                 away_pre = rating[away]
             gain = 0.0
             if counts:
-                gain = step * (score - 1.0 / (1.0 + 10.0 ** ((away_pre - home_pre) / 400.0)))
+                gain = step * (score - 1.0 / (1.0 + 10.0 ** ((away_pre - home_pre - bonus) / 400.0)))
                 rating[home], rating[away] = home_pre + gain, away_pre - gain
             rated.append((home_pre, away_pre, gain))
         found = pd.DataFrame(rated, columns=["home_pre", "away_pre", "gain"], index=games.index)
@@ -119,6 +119,8 @@ def elo_sweeps(
     ``k * weight * (s_home - E)`` and away loses it.  ``initial`` (team, rating)
     gives start ratings other than ``start``.
 
+    A column ``bonus`` is added to the home side's rating where its chance E is taken.
+
     A column ``pool`` names the pool of each match.  Pools have no team in common (so
     a player rated on two surfaces needs two names) and are replayed side by side.
 
@@ -133,12 +135,15 @@ def elo_sweeps(
 
     if "pool" not in matches.columns:
         matches = matches.withColumn("pool", F.lit(""))
+    if "bonus" not in matches.columns:
+        matches = matches.withColumn("bonus", F.lit(0.0))
     day = F.unix_date("date") if matches.schema["date"].dataType == DateType() else F.col("date").cast("long")
     counts = F.col("s_home").isNotNull() & (F.col("home_team") != F.col("away_team"))
     games = stored(
         matches.select(
             "match_id", "pool", "date", F.coalesce(day, F.lit(-(1 << 30))).alias("day"), "home_team", "away_team",
-            F.col("s_home").cast("double"), F.col("weight").cast("double"), F.coalesce(counts, F.lit(False)).alias("counts"),
+            F.col("s_home").cast("double"), F.col("weight").cast("double"), F.col("bonus").cast("double"),
+            F.coalesce(counts, F.lit(False)).alias("counts"),
         ),
         "games",
     )

@@ -38,6 +38,7 @@ SQL_FILES: dict[str, tuple[str, str]] = {
     "football_margin_requests": ("podium.plans.football", "margin_requests.sql"),
     "football_head_to_head": ("podium.plans.football", "head_to_head.sql"),
     "football_ingest": ("podium.plans.football", "ingest.sql"),
+    "tennis_history_features": ("podium.plans.tennis", "history_features.sql"),
     "football_recent_form": ("podium.plans.football", "recent_form.sql"),
 }
 

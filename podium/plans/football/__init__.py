@@ -11,6 +11,7 @@ from podium.plans.football.jobs import (
     football_baseline_confusion,
     football_elo_history,
     football_elo_leaderboard,
+    football_elo_tuning,
     football_first_seen_codes,
     football_head_to_head,
     football_ingest,
@@ -30,6 +31,7 @@ __all__ = [
     "football_baseline_confusion",
     "football_elo_history",
     "football_elo_leaderboard",
+    "football_elo_tuning",
     "football_first_seen_codes",
     "football_head_to_head",
     "football_ingest",

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions import flag, outcome_label
-from podium.operators.elo import elo_sweeps, final_ratings, football_result_score, match_ratings
+from podium.operators.elo import TASK_ROWS, elo_sweeps, final_ratings, football_result_score, match_ratings
 from podium.operators.form import football_form
 from podium.operators.records import canonical_names, latest_records
 
@@ -98,6 +98,42 @@ def elo_history(matches: DataFrame, sides: DataFrame | None = None) -> DataFrame
     return match_ratings(elo_sides(matches) if sides is None else sides)
 
 
+def elo_tuning(
+    matches: DataFrame, steps: tuple[int, ...] = (5, 10, 20, 40), bonuses: tuple[int, ...] = (0, 50, 100), until: dt.date = TEST_FROM
+) -> DataFrame:
+    """Mean squared error of the expected score for each step size and home advantage.
+
+    Every candidate replays the matches before ``until`` in a pool of its own, side by
+    side with the others.  No advantage holds at a neutral venue.  ``chosen`` marks the
+    least error; of equal ones the lesser k, then the lesser home_bonus.
+    """
+    spark = matches.sparkSession
+    settings = spark.createDataFrame([(k, bonus) for k in steps for bonus in bonuses], "k int, home_bonus int")
+    candidate = F.concat_ws(" ", "k", "home_bonus")
+    # in this form text sorts as the numbers do, negative ones included
+    number = F.lpad(F.hex(F.col("match_id").bitwiseXOR(F.lit(-(1 << 63)))), 16, "0")
+    past = matches.filter(F.col("date") < F.lit(until))
+    games = elo_input(past).join(past.select("match_id", "neutral"), "match_id")
+    games = games.withColumn("of", F.explode(F.array(*(F.struct(F.lit(k).alias("k"), F.lit(b).alias("home_bonus")) for k in steps for b in bonuses))))
+    games = games.select("*", "of.*").select(
+        F.concat_ws(" ", number, candidate).alias("match_id"), "date", candidate.alias("pool"), "k", "home_bonus", "s_home",
+        *(F.concat_ws(" ", candidate, team).alias(team) for team in ("home_team", "away_team")),
+        (F.col("k") * F.col("weight")).alias("weight"), F.when(F.col("neutral"), 0).otherwise(F.col("home_bonus")).alias("bonus"),
+    )
+    # as many rows a task as a single replay has
+    sides = elo_sweeps(games, k=1.0, start=ELO_START, task_rows=TASK_ROWS * len(steps) * len(bonuses))
+    counted = games.filter(F.col("s_home").isNotNull() & (F.col("home_team") != F.col("away_team")))
+    expected = 1 / (1 + F.pow(F.lit(10.0), -(F.col("elo_diff") + F.col("bonus")) / 400))
+    errors = counted.join(match_ratings(sides), "match_id").groupBy("k", "home_bonus").agg(
+        F.count("*").alias("matches"), F.avg(F.pow(F.col("s_home") - expected, F.lit(2))).alias("error")
+    )
+    # one small row for each candidate
+    order = Window.orderBy(F.col("error").asc_nulls_last(), "k", "home_bonus")
+    return settings.join(errors, ["k", "home_bonus"], "left").select(
+        "k", "home_bonus", F.coalesce("matches", F.lit(0)).cast("long").alias("matches"), "error", (F.row_number().over(order) == 1).alias("chosen")
+    )
+
+
 def elo_leaderboard(matches: DataFrame, n: int = 15, sides: DataFrame | None = None) -> DataFrame:
     """The ``n`` best final ratings: position, team, rating, matches."""
     final = final_ratings(elo_sides(matches) if sides is None else sides)

@@ -17,6 +17,7 @@ from podium.plans.football.features import (
     elo_history,
     elo_leaderboard,
     elo_sides,
+    elo_tuning,
     head_to_head,
     is_played,
     outcome_features,
@@ -99,6 +100,11 @@ def football_elo_history(spark: SparkSession, root: str) -> DataFrame:
     return elo_history(_aliased(spark, root), elo_sides_table(spark, root))
 
 
+def football_elo_tuning(spark: SparkSession, root: str) -> DataFrame:
+    """How well Elo ratings predict results before the test years, for each step size and home advantage."""
+    return elo_tuning(_aliased(spark, root))
+
+
 def football_elo_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """The 15 best final Elo ratings among teams that have played."""
     return elo_leaderboard(_aliased(spark, root), 15, elo_sides_table(spark, root))

@@ -9,6 +9,7 @@ from podium.plans.tennis.jobs import (
     tennis_class_balance,
     tennis_distinct_tournaments,
     tennis_encoders,
+    tennis_history_features,
     tennis_ingest,
     tennis_main_draw,
     tennis_match_features,
@@ -27,6 +28,7 @@ __all__ = [
     "tennis_class_balance",
     "tennis_distinct_tournaments",
     "tennis_encoders",
+    "tennis_history_features",
     "tennis_ingest",
     "tennis_main_draw",
     "tennis_match_features",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from podium.functions import clean_name
 from podium.operators.elo import elo_sweeps, match_ratings
 from podium.operators.records import one_per_key
+from podium.operators.sequence import earlier_totals
 from podium.sources.schemas import SERVE_STATS
 
 EVENT = "Westbury"
@@ -226,6 +227,41 @@ def enriched_requests(requests: DataFrame, matches: DataFrame, profiles: DataFra
     return found.select("request_id", "side", F.col("_name").alias("name"), "player_id", *filled)
 
 
+def history_features(matches: DataFrame) -> DataFrame:
+    """What both players had done before each match: record, wins over this opponent, serve and return rates.
+
+    Only strictly earlier matches count, and none of a player against themselves.  Rates
+    without earlier statistics are the scoring defaults.
+    """
+    one = one_per_key(matches, MATCH_KEY)
+
+    def side(me: str, other: str, won: int) -> Column:
+        my, their = me[0], other[0]
+        real = F.col("winner_id") != F.col("loser_id")
+        served, points = F.col(f"{my}_1stWon") + F.col(f"{my}_2ndWon"), F.col(f"{my}_svpt")
+        broken, chances = F.col(f"{their}_bpFaced") - F.col(f"{their}_bpSaved"), F.col(f"{their}_bpFaced")
+        values = {
+            "matches": F.lit(1), "wins": F.lit(won), "served": F.when(points.isNotNull(), served), "points": F.when(served.isNotNull(), points),
+            "broken": broken, "chances": F.when(broken.isNotNull(), chances),
+        }
+        ids = F.col(f"{me}_id").alias("player"), F.col(f"{other}_id").alias("opponent"), F.lit(won).alias("won")
+        return F.struct(*ids, *(F.when(real, value).alias(name) for name, value in values.items()))
+
+    sides = one.select(*MATCH_KEY, "tourney_date", F.inline(F.array(side("winner", "loser", 1), side("loser", "winner", 0))))
+    met = earlier_totals(sides, ["player", "opponent"], "tourney_date", MATCH_KEY, ["wins"]).withColumnRenamed("wins_before", "h2h_wins")
+    found = earlier_totals(met, ["player"], "tourney_date", MATCH_KEY, ["matches", "wins", "served", "points", "broken", "chances"])
+    rate = lambda part, whole, default: F.when(F.col(f"{whole}_before") > 0, F.col(f"{part}_before") / F.col(f"{whole}_before")).otherwise(float(default))
+    features = {
+        "matches": F.col("matches_before"), "wins": F.col("wins_before"), "h2h_wins": F.col("h2h_wins"),
+        "serve_win_pct": rate("served", "points", SCORE_DEFAULTS["serve_win_pct"]),
+        "bp_conv": rate("broken", "chances", SCORE_DEFAULTS["bp_conv"]),
+    }
+    of = lambda won, name, value: F.max(F.when(F.col("won") == won, value)).alias(name)
+    return found.groupBy(MATCH_KEY).agg(
+        *(of(won, f"{who}_{name}", value) for who, won in (("winner", 1), ("loser", 0)) for name, value in features.items())
+    )
+
+
 def surface_ratings(matches: DataFrame, k: float = SURFACE_ELO_K) -> DataFrame:
     """Elo ratings of both players on the match's surface, from before each match.
 

@@ -13,6 +13,7 @@ from podium.plans.tennis.features import (
     EVENT,
     MATCH_KEY,
     enriched_requests,
+    history_features,
     main_draw,
     match_features,
     match_key,
@@ -192,6 +193,11 @@ def tennis_surface_elo(spark: SparkSession, root: str) -> DataFrame:
     return surface_ratings(tables.tennis_matches(spark, root))
 
 
+def tennis_history_features(spark: SparkSession, root: str) -> DataFrame:
+    """Both players' record, serve and return rates and earlier meetings before every match."""
+    return history_features(tables.tennis_matches(spark, root))
+
+
 def tennis_request_enrichment(spark: SparkSession, root: str) -> DataFrame:
     """Both players of every forecast request, with missing attributes taken from the match history."""
     matches = tables.tennis_matches(spark, root)
