@@ -23,6 +23,7 @@ from podium.plans.football.jobs import (
     football_recent_form,
     football_result_versions,
     football_split_summary,
+    football_title_odds,
     football_tournament_codes,
 )
 
@@ -43,5 +44,6 @@ __all__ = [
     "football_recent_form",
     "football_result_versions",
     "football_split_summary",
+    "football_title_odds",
     "football_tournament_codes",
 ]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ WORLD_CUP = "World Cup"
 WORLD_CUP_WEIGHT = 1.5
 TEST_FROM = dt.date(2022, 1, 1)
 FORM_MATCHES = 5
+#: Teams of a knockout tournament, and the rounds they may reach.
+FIELD = 32
+ROUNDS = ("p_last16", "p_quarter", "p_semi", "p_final", "p_title")
 
 OUTCOME_FEATURES = [
     "home_elo",
@@ -148,6 +153,38 @@ def recent_form(matches: DataFrame, n: int = FORM_MATCHES) -> DataFrame:
     return football_form(matches, n)
 
 
+def _bracket_odds(field: pd.DataFrame) -> pd.DataFrame:
+    order = [1]
+    while len(order) < FIELD:
+        # the best seed meets the worst, so a pair sums to one more than the teams of its round
+        order = [seed for best in order for seed in (best, 2 * len(order) + 1 - best)]
+    place = np.argsort(order)[field["seed"] - 1]
+    rating = field["rating"].to_numpy()
+    loses = 1 / (1 + 10 ** ((rating[:, None] - rating[None, :]) / 400))
+    chance = np.ones(len(field))
+    for i, name in enumerate(ROUNDS):
+        # opponents come from the other half of the same part of the bracket; an empty half never wins
+        meet = (place[:, None] >> i) == ((place[None, :] >> i) ^ 1)
+        chance = chance * (1 - (meet * loses) @ chance)
+        field[name] = chance
+    return field
+
+
+def title_odds(matches: DataFrame, sides: DataFrame | None = None) -> DataFrame:
+    """Chance of each of the 32 best-rated teams to reach every round of a knockout tournament.
+
+    Ratings stay as they are after the last match, and there are no draws.  The chances
+    are exact: a team's next opponent is weighted by its own chance to get there.  In a
+    smaller field, teams without an opponent go through.
+    """
+    final = final_ratings(elo_sides(matches) if sides is None else sides)
+    order = F.col("rating").desc(), F.col("team").asc()
+    field = final.orderBy(*order).limit(FIELD)
+    field = field.select(F.row_number().over(Window.orderBy(*order)).alias("seed"), "team", "rating")
+    chances = ", ".join(f"{name} double" for name in ROUNDS)
+    return field.groupBy().applyInPandas(_bracket_odds, f"seed int, team string, rating double, {chances}")
+
+
 def head_to_head(matches: DataFrame) -> DataFrame:
     """Earlier played meetings of the two teams of every match, seen from its home team.
 

@@ -23,6 +23,7 @@ from podium.plans.football.features import (
     outcome_features,
     recent_form,
     record_versions,
+    title_odds,
 )
 from podium.session import dataset_key, work_dir
 from podium.sources import tables
@@ -110,6 +111,11 @@ def football_elo_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return elo_leaderboard(_aliased(spark, root), 15, elo_sides_table(spark, root))
 
 
+def football_title_odds(spark: SparkSession, root: str) -> DataFrame:
+    """Chances of the 32 best-rated teams in a knockout tournament."""
+    return title_odds(_aliased(spark, root), elo_sides_table(spark, root))
+
+
 def football_recent_form(spark: SparkSession, root: str) -> DataFrame:
     """Each side's mean points and goal margin over its last five earlier played matches."""
     return recent_form(_aliased(spark, root))
