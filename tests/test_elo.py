@@ -77,7 +77,7 @@ def test_match_and_final_ratings(spark):
 
 
 def test_long_histories_equal_replay(spark):
-    """Twenty invented teams with 3,000 matches each, in several blocks of two groups."""
+    """Twenty invented teams with 3,000 matches each, in several blocks."""
     rnd = random.Random(5)
     rows = []
     for mid in range(30_000):
@@ -88,3 +88,15 @@ def test_long_histories_equal_replay(spark):
     got = elo_sweeps(df, k=20.0, task_rows=4_000).collect()
     assert len(got) == len(want)
     assert max(abs(r["pre"] - want[r["match_id"], r["side"]][0]) for r in got) < 1e-6
+
+
+def test_a_block_is_replayed_once_however_its_teams_are_linked(spark):
+    rows = made_up_matches()
+    df = spark.createDataFrame(rows, "match_id long, date date, home_team string, away_team string, s_home double, weight double")
+    context = spark.sparkContext
+    context.setJobGroup("elo-blocks", "replay of linked teams")
+    try:
+        elo_sweeps(df, k=20.0, task_rows=60, team_matches=400)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("elo-blocks")) < 20
