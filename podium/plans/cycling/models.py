@@ -152,8 +152,15 @@ def next_edition_features(seasons: DataFrame, speed_default: float | None) -> Da
     )
 
 
-def cycling_next_rank_forecast(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:
-    """Forecast each rider's rank in the next edition of its race with the saved history model."""
+def cycling_next_rank_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast every rider's rank in the next edition of its race, training the history model first if none is saved."""
+    if not bundle_exists(spark, root, RANK_MODEL):
+        fit_rank_model(spark, root)
+    return forecast_next_ranks(spark, root)
+
+
+def forecast_next_ranks(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:
+    """Forecast each rider's next rank with the saved history model; ``pattern`` picks riders by name."""
     model, features = load_model(spark, root, RANK_MODEL, GBTRegressionModel)
     seasons = _seasons(spark, root)
     speed_default = exact_median(seasons.filter(F.col("Year") < TEST_FROM_YEAR), "avg_speed")

@@ -9,6 +9,7 @@ import pytest
 from podium.plans.cycling import models as cycling_models
 from podium.plans.cycling.features import HISTORY_FEATURES
 from podium.plans.tennis import models as tennis_models
+from podium.sources import tables
 
 
 def test_scoring_fails_without_a_saved_bundle(spark, odd):
@@ -16,6 +17,21 @@ def test_scoring_fails_without_a_saved_bundle(spark, odd):
         tennis_models.score_matchups(spark, odd)
     with pytest.raises(FileNotFoundError):
         cycling_models.score_season(spark, odd)
+    with pytest.raises(FileNotFoundError):
+        cycling_models.forecast_next_ranks(spark, odd)
+
+
+def test_the_next_rank_forecast_trains_a_missing_model(spark, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    # riders and results are made up for the test
+    riders = [("Tour", year, rank, f"RIDER {rank}", "time", 3000.0, 300000.0 + rank, float(rank), "Team") for year in (2018, 2019, 2020) for rank in range(1, 9)]
+    schema = "race string, Year int, Rank int, Rider string, ResultType string, distance_km double, TotalSeconds double, GapSeconds double, Team string"
+    spark.createDataFrame(riders, schema).write.parquet(f"{root}/rider_results.parquet")
+    spark.createDataFrame([], tables.SCHEMAS["stage_winners"]).write.parquet(f"{root}/stage_winners.parquet")
+    short = cycling_models.rank_regressor().setMaxIter(2)
+    monkeypatch.setattr(cycling_models, "rank_regressor", lambda: short)
+    found = cycling_models.cycling_next_rank_forecast(spark, root).collect()
+    assert {(row.rider_clean.upper(), row.last_year) for row in found} == {(f"RIDER {rank}", 2020) for rank in range(1, 9)}
 
 
 def test_bundles_belong_to_their_delivery(spark, tmp_path):
