@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from podium.operators.metrics import roc_auc
 from podium.operators.records import canonical_names, latest_records
-from podium.operators.sequence import entity_sequence
+from podium.operators.sequence import entity_sequence, trailing_means
 from podium.operators.splits import hash_folds, hash_split
 
 
@@ -40,6 +40,19 @@ def test_entity_sequence_positions_with_a_hot_entity(spark):
         assert r["seq"] == r["i"]
 
 
+def test_trailing_means_across_blocks(spark):
+    """Position 9 repeats, one value is null, and each row is shuffled once or twice."""
+    rows = [("hot", p, None if p == 5 else float(p * p)) for p in range(23)] + [("hot", 9, None), ("cold", 0, 1.0)]
+    df = spark.createDataFrame(rows, "e string, p long, v double")
+    got = trailing_means(df, ["e"], "p", ["v"], 3, block=4)
+    assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
+    got = got.collect()
+    assert sorted((r.e, r.p) for r in got) == sorted(row[:2] for row in rows)
+    for r in got:
+        before = [v for e, p, v in rows if e == r.e and r.p - 3 <= p < r.p and v is not None]
+        assert r.v_mean == (pytest.approx(sum(before) / len(before)) if before else None)
+
+
 def test_hash_split_is_reproducible_and_keeps_keys_together(spark):
     df = spark.range(4000).select((F.col("id") % 2000).alias("key"), (F.col("id") >= 2000).cast("int").alias("label"))
     a = hash_split(df, "key", 0.2, 42).collect()
