@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
@@ -9,6 +10,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Rows of a partition of a training frame.
+FIT_ROWS = 100_000
+
 
 def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> DataFrame:
     """Add a vector column of ``features`` in order; nulls become NaN-free zeros only if filled before."""
@@ -16,12 +20,19 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> D
 
 
 def fit_rows(df: DataFrame) -> DataFrame:
-    """Cache a training frame in a fixed order within partitions.
+    """Cache a training frame in partitions of about ``FIT_ROWS`` rows.
 
-    Trees sample rows by their place, so the order makes the same seed sample the
-    same rows.  The partitions stay as the last shuffle left them.
+    Every level of every tree is a job over all partitions, so many small ones cost
+    more than the rows in them.  Trees sample rows by their place; a row's values
+    decide its partition and its place there, so the same seed samples the same rows.
     """
-    return df.sortWithinPartitions(F.xxhash64(*df.columns)).cache()
+    rows = df.cache()
+    partitions = max(1, math.ceil(rows.count() / FIT_ROWS))
+    place = F.xxhash64(*df.columns)
+    dealt = rows.repartition(partitions, place).sortWithinPartitions(place).cache()
+    dealt.count()
+    rows.unpersist()
+    return dealt
 
 
 def training_frame(df: DataFrame, features: Sequence[str], label: str, extra: Sequence[str] = ()) -> DataFrame:
