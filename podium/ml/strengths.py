@@ -5,8 +5,8 @@ against ``b``.  The fit minimises, over both sides of all matches, expected goal
 goals times their logarithm, plus half the sum of squares of all values.  That is
 strictly convex, so there is one solution, and a gradient of length g is at most g away
 from it.  Newton steps are solved by conjugate gradients.  Each product with the matrix
-of second derivatives is one pass over the counts; only vectors with two numbers a team
-reach the driver.
+of second derivatives is one pass over the counts.  Tasks add up their vectors among
+themselves; one with two numbers a team reaches the driver.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame
 
 log = logging.getLogger(__name__)
 
+#: Values of a vector that are added up together.
+SLICE = 1 << 16
+
 
 def _sides(batch: pa.RecordBatch):
     """Scorer, opponent, whether at home, matches and goals, for both sides of each row."""
@@ -46,9 +49,18 @@ def _summed(counts: DataFrame, part, size: int) -> np.ndarray:
         for batch in batches:
             for side in _sides(batch):
                 total += part(*side)
-        yield pa.RecordBatch.from_pydict({"sums": pa.array([total.tobytes()], pa.binary())})
-
-    return sum((np.frombuffer(row.sums) for row in counts.mapInArrow(run, "sums binary").collect()), np.zeros(size))
+        for start in range(0, size, SLICE):
+            yield pa.RecordBatch.from_pydict({"start": [start], "sums": pa.array([total[start : start + SLICE].tobytes()], pa.binary())})
+
+    def add(slices: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(part.as_py()) for part in slices["sums"])
+        return pa.table({"start": slices["start"][:1], "sums": pa.array([total.tobytes()], pa.binary())})
+
+    schema = "start long, sums binary"
+    total = np.zeros(size)
+    for start, sums in counts.mapInArrow(run, schema).groupBy("start").applyInArrow(add, schema).collect():
+        total[start : start + SLICE] = np.frombuffer(sums)
+    return total
 
 
 def _slope(counts: DataFrame, x: np.ndarray, teams: int) -> tuple[float, np.ndarray, np.ndarray]:

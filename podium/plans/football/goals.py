@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.ml import bundle_exists, load_table, save_model
+from podium.ml import bundle_exists, fit_rows, load_table, save_model
 from podium.ml.strengths import fit_strengths
 from podium.operators.encode import shared_vocabulary, sorted_codes
 from podium.operators.records import broadcast_if_small
@@ -38,7 +38,7 @@ def goal_strengths(matches: DataFrame) -> tuple[DataFrame, float, float]:
         F.sum("away_score").cast("double").alias("away_goals"),
     )
     counts = counts.join(side("home"), "home_team").join(side("away"), "away_team")
-    counts = counts.select("home", "away", "neutral", "matches", "home_goals", "away_goals").persist()
+    counts = fit_rows(counts.select("home", "away", "neutral", "matches", "home_goals", "away_goals"))
     found = fit_strengths(counts, n)
     attack, defence = np.exp(found[:n]), np.exp(-found[n : 2 * n])
     factors = [(i, float(attack[i]), float(defence[i])) for i in range(n)]

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from podium.ml import strengths as fits
 from podium.plans.football.goals import football_goal_model, football_score_probabilities, goal_strengths, score_probabilities
 from podium.plans.football.jobs import _aliased
 
@@ -78,3 +79,14 @@ def test_without_matches(spark):
     strengths, base, home = goal_strengths(spark.createDataFrame([], COLUMNS))
     assert strengths.count() == 0
     assert np.allclose([base, home], 1)
+
+
+def test_tasks_add_up_their_vectors_before_the_driver_gets_them(spark, monkeypatch):
+    monkeypatch.setattr(fits, "SLICE", 5)
+    received = []
+    collect = type(spark.range(1)).collect
+    monkeypatch.setattr(type(spark.range(1)), "collect", lambda self: received.append(collect(self)) or received[-1])
+    counts = spark.range(60).selectExpr("int(id % 6) home", "int((id + 1) % 6) away", "0D neutral", "1D matches", "2D home_goals", "1D away_goals")
+    total = fits._summed(counts.repartition(7), lambda a, b, at_home, n, goals: np.bincount(a, goals, 12), 12)
+    assert total.tolist() == [30.0] * 6 + [0.0] * 6
+    assert [len(rows) for rows in received] == [3]
