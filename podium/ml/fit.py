@@ -10,8 +10,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Rows of a partition of a training frame.
-FIT_ROWS = 100_000
+#: Rows of a partition of a training frame, until it has ``FIT_PARTITIONS``.
+FIT_ROWS = 30_000
+#: From here on partitions get more rows instead, up to ``MOST_FIT_ROWS``.
+FIT_PARTITIONS = 12
+MOST_FIT_ROWS = 250_000
 
 
 def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> DataFrame:
@@ -20,14 +23,15 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> D
 
 
 def fit_rows(df: DataFrame) -> DataFrame:
-    """Cache a training frame in partitions of about ``FIT_ROWS`` rows.
+    """Cache a training frame in a few partitions of ``FIT_ROWS`` to ``MOST_FIT_ROWS`` rows.
 
-    Every level of every tree is a job over all partitions, so many small ones cost
-    more than the rows in them.  Trees sample rows by their place; a row's values
+    Every level of every tree is a job over all partitions.  Many small ones cost more
+    than the rows in them, and too few leave cores without work.  Trees sample rows by their place; a row's values
     decide its partition and its place there, so the same seed samples the same rows.
     """
     rows = df.cache()
-    partitions = max(1, math.ceil(rows.count() / FIT_ROWS))
+    n = rows.count()
+    partitions = max(1, min(math.ceil(n / FIT_ROWS), FIT_PARTITIONS), math.ceil(n / MOST_FIT_ROWS))
     place = F.xxhash64(*df.columns)
     dealt = rows.repartition(partitions, place).sortWithinPartitions(place).cache()
     dealt.count()

@@ -19,3 +19,13 @@ def test_partitions_follow_the_rows(spark, monkeypatch):
     one, other = (fit_rows(rows.repartition(n)) for n in (2, 9))
     assert one.rdd.glom().collect() == other.rdd.glom().collect()
     assert one.rdd.getNumPartitions() == 3
+
+
+def test_large_frames_get_fuller_partitions_before_more_of_them(spark, monkeypatch):
+    monkeypatch.setattr(fit, "FIT_ROWS", 10)
+    monkeypatch.setattr(fit, "MOST_FIT_ROWS", 50)
+    for rows, partitions in ((60, 6), (400, fit.FIT_PARTITIONS), (1000, 20)):
+        frame = fit_rows(spark.range(rows))
+        assert frame.rdd.getNumPartitions() == partitions
+        assert frame.count() == rows
+        frame.unpersist()
