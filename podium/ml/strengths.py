@@ -6,7 +6,8 @@ goals times their logarithm, plus half the sum of squares of all values.  That i
 strictly convex, so there is one solution, and a gradient of length g is at most g away
 from it.  Newton steps are solved by conjugate gradients.  Each product with the matrix
 of second derivatives is one pass over the counts.  Tasks add up their vectors among
-themselves; one with two numbers a team reaches the driver.
+themselves; one with two numbers a team reaches the driver.  Steps may be rough, as the
+next gradient corrects them, so their products are sent in single precision.
 """
 
 from __future__ import annotations
@@ -41,8 +42,8 @@ def _expected(x: np.ndarray, teams: int, a, b, at_home) -> np.ndarray:
     return x[a] - x[teams + b] + x[-2] + x[-1] * at_home
 
 
-def _summed(counts: DataFrame, part, size: int) -> np.ndarray:
-    """The sum of the vectors that ``part`` gives for each batch."""
+def _summed(counts: DataFrame, part, size: int, sent: str = "f8") -> np.ndarray:
+    """The sum of the vectors that ``part`` gives for each batch, sent as numbers of type ``sent``."""
 
     def run(batches):
         total = np.zeros(size)
@@ -50,31 +51,34 @@ def _summed(counts: DataFrame, part, size: int) -> np.ndarray:
             for side in _sides(batch):
                 total += part(*side)
         for start in range(0, size, SLICE):
-            yield pa.RecordBatch.from_pydict({"start": [start], "sums": pa.array([total[start : start + SLICE].tobytes()], pa.binary())})
+            yield pa.RecordBatch.from_pydict({"start": [start], "sums": pa.array([total[start : start + SLICE].astype(sent).tobytes()], pa.binary())})
 
     def add(slices: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(part.as_py()) for part in slices["sums"])
-        return pa.table({"start": slices["start"][:1], "sums": pa.array([total.tobytes()], pa.binary())})
+        total = sum(np.frombuffer(part.as_py(), sent).astype(float) for part in slices["sums"])
+        return pa.table({"start": slices["start"][:1], "sums": pa.array([total.astype(sent).tobytes()], pa.binary())})
 
     schema = "start long, sums binary"
     total = np.zeros(size)
     for start, sums in counts.mapInArrow(run, schema).groupBy("start").applyInArrow(add, schema).collect():
-        total[start : start + SLICE] = np.frombuffer(sums)
+        total[start : start + SLICE] = np.frombuffer(sums, sent)
     return total
 
 
-def _slope(counts: DataFrame, x: np.ndarray, teams: int) -> tuple[float, np.ndarray, np.ndarray]:
-    """The value to minimise, its gradient, and the diagonal of its second derivatives."""
+def _slope(counts: DataFrame, x: np.ndarray, teams: int, scored: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The value to minimise, its gradient, and the diagonal of its second derivatives.
+
+    ``scored`` has the sums of all goals, which turn a gradient into sums of expected ones.
+    """
     x_sent = counts.sparkSession.sparkContext.broadcast(x)
 
     def part(a, b, at_home, n, goals):
         logarithm = _expected(x_sent.value, teams, a, b, at_home)
         expected = n * np.exp(logarithm)
-        slope = _spread(teams, a, b, at_home, expected - goals)
-        return np.concatenate([[(expected - goals * logarithm).sum()], slope, np.abs(_spread(teams, a, b, at_home, expected))])
+        return np.concatenate([[(expected - goals * logarithm).sum()], _spread(teams, a, b, at_home, expected - goals)])
 
-    found = _summed(counts, part, 2 * len(x) + 1)
-    return found[0] + x @ x / 2, found[1 : len(x) + 1] + x, found[len(x) + 1 :] + 1.0
+    value, *slope = _summed(counts, part, len(x) + 1)
+    slope = np.array(slope)
+    return value + x @ x / 2, slope + x, np.abs(slope + scored) + 1.0
 
 
 def _newton_step(counts: DataFrame, x: np.ndarray, teams: int, slope: np.ndarray, diagonal: np.ndarray, tol: float) -> np.ndarray:
@@ -88,7 +92,7 @@ def _newton_step(counts: DataFrame, x: np.ndarray, teams: int, slope: np.ndarray
             expected = n * np.exp(_expected(x_sent.value, teams, a, b, at_home))
             return _spread(teams, a, b, at_home, expected * _expected(sent.value, teams, a, b, at_home))
 
-        return _summed(counts, part, len(x)) + direction
+        return _summed(counts, part, len(x), "f4") + direction
 
     step, rest = np.zeros(len(x)), -slope
     scaled = rest / diagonal
@@ -109,7 +113,8 @@ def fit_strengths(counts: DataFrame, teams: int, tol: float = 1e-8) -> np.ndarra
     or 1.0), matches, home_goals and away_goals, and should be cached.
     """
     x = np.zeros(2 * teams + 2)
-    value, slope, diagonal = _slope(counts, x, teams)
+    scored = _summed(counts, lambda a, b, at_home, n, goals: _spread(teams, a, b, at_home, goals), len(x))
+    value, slope, diagonal = _slope(counts, x, teams, scored)
     # rounding of long sums limits how small the gradient can get
     tol = max(tol, 1e-15 * float(diagonal[-2]) * math.sqrt(len(x)))
     while (size := float(np.linalg.norm(slope))) > tol:
@@ -118,7 +123,7 @@ def fit_strengths(counts: DataFrame, teams: int, tol: float = 1e-8) -> np.ndarra
         rate = 1.0
         while True:
             tried = x + rate * step
-            found = _slope(counts, tried, teams)
+            found = _slope(counts, tried, teams, scored)
             # close to the solution only the gradient tells whether a step helps
             if found[0] <= value + 1e-4 * rate * (slope @ step) or np.linalg.norm(found[1]) < size / 2 or rate < 1e-6:
                 break

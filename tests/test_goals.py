@@ -90,3 +90,15 @@ def test_tasks_add_up_their_vectors_before_the_driver_gets_them(spark, monkeypat
     total = fits._summed(counts.repartition(7), lambda a, b, at_home, n, goals: np.bincount(a, goals, 12), 12)
     assert total.tolist() == [30.0] * 6 + [0.0] * 6
     assert [len(rows) for rows in received] == [3]
+
+
+def test_a_fit_sends_a_single_precision_vector_for_each_product(spark, monkeypatch):
+    received = []
+    collect = type(spark.range(1)).collect
+    monkeypatch.setattr(type(spark.range(1)), "collect", lambda self: received.append(collect(self)) or received[-1])
+    counts = spark.range(60).selectExpr("int(id % 6) home", "int((id + 1) % 6) away", "0D neutral", "1D matches", "double(id % 5) home_goals", "1D away_goals")
+    fits.fit_strengths(counts, 6)
+    sizes = [sum(len(row.sums) for row in rows) for rows in received]
+    values = 2 * 6 + 2
+    assert max(sizes) == 8 * (values + 1)
+    assert sizes.count(4 * values) > len(sizes) / 2
